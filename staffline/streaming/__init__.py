@@ -1,0 +1,7 @@
+"""Streaming.
+
+The workforce tables are exported as complete effective-dated snapshots and
+every dataset here is recomputed from them in batch, so the library has no
+streaming query.  Late rows in an export are handled by the repair's
+de-duplication, not by watermarks.
+"""
