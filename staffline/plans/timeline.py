@@ -115,24 +115,31 @@ def historic_join_table(hr: HrTables, keep_empty: bool = True) -> DataFrame:
     return timeline_slices(hr, keep_empty=keep_empty).select(*HISTORIC_JOIN_COLUMNS)
 
 
-EVENTS = (
-    ("Salary Increase", F.col("previous_salary") < F.col("salary")),
-    ("Salary Decrease", F.col("previous_salary") > F.col("salary")),
-    ("Dept Transfer", F.col("previous_department") != F.col("department")),
-    ("Reporting Line Change", F.col("previous_manager") != F.col("manager")),
-    ("Title Change", F.col("previous_title") != F.col("title")),
+# Event rules in priority order: (label, previous-value column, comparison, current column).
+EVENT_RULES = (
+    ("Salary Increase", "previous_salary", "<", "salary"),
+    ("Salary Decrease", "previous_salary", ">", "salary"),
+    ("Dept Transfer", "previous_department", "!=", "department"),
+    ("Reporting Line Change", "previous_manager", "!=", "manager"),
+    ("Title Change", "previous_title", "!=", "title"),
 )
 
 
+def _rule(before: str, op: str, after: str):
+    a, b = F.col(before), F.col(after)
+    return {"<": a < b, ">": a > b, "!=": a != b}[op]
+
+
 def label_events(slices: DataFrame) -> DataFrame:
     """Name what changed on each slice and compute the pay change against the previous slice.
 
     The first matching rule wins; comparisons with NULL never match, so a
     person's first slice has no event.
     """
-    name = F.when(EVENTS[0][1], F.lit(EVENTS[0][0]))
-    for label, test in EVENTS[1:]:
-        name = name.when(test, F.lit(label))
+    label, before, op, after = EVENT_RULES[0]
+    name = F.when(_rule(before, op, after), F.lit(label))
+    for label, before, op, after in EVENT_RULES[1:]:
+        name = name.when(_rule(before, op, after), F.lit(label))
     change = F.col("salary") - F.col("previous_salary")
     hundredths = round_ratio(change.cast("decimal(38,0)") * 10000, F.col("previous_salary"))
     return slices.withColumns(
