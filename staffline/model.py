@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -83,9 +83,12 @@ class HrTables:
     salary: DataFrame
     department_employee: DataFrame
     department_manager: DataFrame
+    # The raw tables these were repaired from, if any; cheap to scan for statistics.
+    source: "HrTables | None" = field(default=None, compare=False)
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in TABLE_NAMES}
 
-    def replace(self, **tables: DataFrame) -> "HrTables":
-        return HrTables(**{**self.as_dict(), **tables})
+    def statistics_source(self) -> "HrTables":
+        """Tables to count rows per key on: the raw tables when known (no de-duplication needed)."""
+        return self.source if self.source is not None else self

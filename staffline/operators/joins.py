@@ -22,16 +22,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffline.operators.skew import MIN_HOT_ROWS, HotKeys, hot_keys
+
 # Inputs up to this many rows are broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
 
-# A key with more rows than this on the large side of a join is split.
-ROWS_PER_SPLIT = 2_000_000
-
-# If more keys than this are hot, the skew is spread out and hashing copes.
-MAX_HOT_KEYS = 100_000
-
-
 def checked_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
     """Persist ``df``, count it, and return it marked for broadcast if it is small enough.
 
@@ -64,35 +59,33 @@ def join_splitting_hot_keys(
     other: DataFrame,
     key: str,
     condition: Column | None = None,
-    rows_per_split: int = ROWS_PER_SPLIT,
-    max_hot_keys: int = MAX_HOT_KEYS,
+    min_hot_rows: int = MIN_HOT_ROWS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``key`` (plus ``condition``) that splits hot keys of ``big``.
 
-    Rows of a key with more than ``rows_per_split`` rows in ``big`` are spread
-    over ``ceil(rows / rows_per_split)`` salt values by a hash of the whole row;
-    that key's rows in ``other`` are copied once per salt value.  Other keys get
-    salt 0 and are not copied.  The result is the same as a plain join: salting
-    only changes which task handles a pair.
+    Hot keys are found by :func:`~staffline.operators.skew.hot_keys`.  Rows of a
+    hot key are spread over ``ceil(rows / threshold)`` salt values by a hash of
+    the whole row; that key's rows in ``other`` are copied once per salt value.
+    Other keys get salt 0 and are not copied.  The result is the same as a
+    plain join: salting only changes which task handles a pair.
 
-    Both inputs must share only the column ``key``.
+    Both inputs must share only the column ``key``.  ``hot`` passes hot keys
+    found earlier; otherwise they are counted on ``big``.
     """
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > rows_per_split).select(
-        key, F.ceil(F.col("_rows") / rows_per_split).cast("int").alias("_splits")
-    )
-    hot_small = checked_small(hot, max_hot_keys)
-    if hot_small is None or hot_small.limit(1).count() == 0:
+    found = hot if hot is not None else hot_keys(big, [key], min_hot_rows)
+    if found.table is None:
         joined = big.join(other, key)
         return joined.where(condition) if condition is not None else joined
 
-    salted_big = big.join(hot_small, key, "left").withColumn(
+    splits = found.table.select(key, F.ceil(F.col("_rows") / F.lit(found.threshold)).cast("int").alias("_splits"))
+    salted_big = big.join(splits, key, "left").withColumn(
         "_salt",
         F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_splits"))
         ),
     )
-    salted_other = other.join(hot_small, key, "left").withColumn(
+    salted_other = other.join(splits, key, "left").withColumn(
         "_salt",
         F.explode(
             F.when(F.col("_splits").isNull(), F.array(F.lit(0))).otherwise(

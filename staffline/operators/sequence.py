@@ -1,22 +1,21 @@
 """Previous-row values and positions within each key's ordered rows.
 
 A plain window ``partitionBy(key).orderBy(...)`` sends all rows of a key to one
-task.  In these histories one person can own a large share of all rows, so the
-work is split one level further:
+task.  One person can own a large share of a history, so keys are first
+checked with :func:`~staffline.operators.skew.hot_keys`:
 
-1. Rows are windowed per ``(key, split)``, where ``split`` is the leading order
-   column (a date).  This gives the in-group row number, group size and the
-   previous row inside the group.  A hot key is spread over as many tasks as it
-   has distinct ``split`` values.
-2. The last row of every group forms a summary with one row per
-   ``(key, split)``.  A per-key window over this summary (its size per key is
-   bounded by the number of distinct dates, not by the number of rows) gives
-   each group the last row of the group before it and the row counts before and
-   after it.
-3. The summary is joined back on ``(key, split)``; the first row of a group takes
-   its previous values from the summary.
+* Without hot keys this is exactly that plain window.
+* Rows of hot keys are windowed per ``(key, split)`` instead, where ``split``
+  is the leading order column (a date), so a hot key is spread over as many
+  tasks as it has distinct dates.  The last row of every such group forms a
+  summary (one row per hot key and date, so bounded by the calendar, not by
+  the row count); a per-key window over it gives each group the last row of
+  the group before it and the row counts before and after it.  The summary is
+  joined back on the partitioning the window already produced, so only the
+  summary moves, and the first row of each group takes its previous values
+  from it.
 
-The result equals ``lag``/``row_number`` over the whole key.
+Either way the result equals ``lag``/``row_number`` over the whole key.
 """
 
 from __future__ import annotations
@@ -26,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffline.operators.skew import MIN_HOT_ROWS, HotKeys, hot_keys
+
 
 def ordered_neighbors(
     df: DataFrame,
@@ -35,12 +36,16 @@ def ordered_neighbors(
     previous_prefix: str = "previous_",
     position: str | None = None,
     position_from_end: str | None = None,
+    min_hot_rows: int = MIN_HOT_ROWS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``previous_<c>`` for each column in ``carry`` and optional 1-based positions.
 
     ``order`` must order a key's rows totally (ties make ``lag`` arbitrary); its
-    first element must be a plain, non-NULL column name used to split hot keys.
+    first element must be a plain, non-NULL column name, used to split hot keys.
     ``position`` counts from the first row, ``position_from_end`` from the last.
+    ``hot`` passes hot keys found earlier (for example on a cheaper source
+    table); otherwise they are counted on ``df``.
     """
     split = order[0]
     if not isinstance(split, str):
@@ -48,11 +53,28 @@ def ordered_neighbors(
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     keys = list(key)
 
-    group = Window.partitionBy(*keys, split)
+    found = hot if hot is not None else hot_keys(df, keys, min_hot_rows)
+    if found.table is None:
+        whole_key = Window.partitionBy(*keys).orderBy(*order_cols)
+        added = {f"{previous_prefix}{c}": F.lag(c).over(whole_key) for c in carry}
+        if position:
+            added[position] = F.row_number().over(whole_key).cast("bigint")
+        if position_from_end:
+            everything = whole_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            added[position_from_end] = (
+                F.count(F.lit(1)).over(everything) - F.row_number().over(whole_key) + 1
+            ).cast("bigint")
+        return df.withColumns(added)
+
+    # Hot keys split by date; other keys keep one group (a constant split value).
+    flagged = df.join(found.table.select(*keys, F.lit(True).alias("_hot")), keys, "left")
+    group_value = F.when(F.col("_hot"), F.col(split).cast("string")).otherwise(F.lit(""))
+    flagged = flagged.withColumn("_grp", group_value)
+
+    group = Window.partitionBy(*keys, "_grp")
     in_group = group.orderBy(*order_cols)
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    local = df.select(
+    local = flagged.select(
         "*",
         F.row_number().over(in_group).alias("_rn"),
         F.count(F.lit(1)).over(whole_group).alias("_n"),
@@ -60,27 +82,33 @@ def ordered_neighbors(
     )
 
     per_key = Window.partitionBy(*keys).orderBy(split)
-    summary = local.where(F.col("_rn") == F.col("_n")).select(
+    summary = local.where(F.col("_hot") & (F.col("_rn") == F.col("_n"))).select(
         *keys,
-        split,
+        "_grp",
         *[F.lag(c).over(per_key).alias(f"_prev_{c}") for c in carry],
-        F.coalesce(
-            F.sum("_n").over(per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.coalesce(
-            F.sum("_n").over(per_key.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)
-        ).alias("_after"),
+        F.coalesce(F.sum("_n").over(per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_before"
+        ),
+        F.coalesce(F.sum("_n").over(per_key.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias(
+            "_after"
+        ),
     )
-
-    joined = local.join(summary, [*keys, split])
+    # ``local`` is already hash-partitioned on (key, group) by the window, so
+    # this join only moves the summary.
+    joined = local.join(summary, [*keys, "_grp"], "left")
+    before = F.coalesce(F.col("_before"), F.lit(0))
+    after = F.coalesce(F.col("_after"), F.lit(0))
     first_in_group = F.col("_rn") == 1
     added = {
-        f"{previous_prefix}{c}": F.when(first_in_group, F.col(f"_prev_{c}")).otherwise(F.col(f"_lag_{c}"))
+        f"{previous_prefix}{c}": F.when(first_in_group & F.col("_hot").isNotNull(), F.col(f"_prev_{c}")).otherwise(
+            F.col(f"_lag_{c}")
+        )
         for c in carry
     }
     if position:
-        added[position] = (F.col("_before") + F.col("_rn")).cast("bigint")
+        added[position] = (before + F.col("_rn")).cast("bigint")
     if position_from_end:
-        added[position_from_end] = (F.col("_after") + F.col("_n") - F.col("_rn") + 1).cast("bigint")
-    helper = ["_rn", "_n", "_before", "_after"] + [f"_lag_{c}" for c in carry] + [f"_prev_{c}" for c in carry]
+        added[position_from_end] = (after + F.col("_n") - F.col("_rn") + 1).cast("bigint")
+    helper = ["_hot", "_grp", "_rn", "_n", "_before", "_after"]
+    helper += [f"_lag_{c}" for c in carry] + [f"_prev_{c}" for c in carry]
     return joined.withColumns(added).drop(*helper)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from staffline.functions.text import full_name
 from staffline.model import HrTables
 from staffline.operators.joins import join_small
 from staffline.operators.repair import open_rows, repair_tables
+from staffline.operators.skew import MIN_HOT_ROWS, HotKeys, hot_keys
 from staffline.sources.raw import read_raw_tables
 
 
@@ -54,3 +57,19 @@ def manager_terms(hr: HrTables, open_only: bool = False) -> DataFrame:
     return join_small(names, terms, "manager_id").select(
         "department_id", "manager_id", "manager", "mgr_from", "mgr_to"
     )
+
+
+@lru_cache(maxsize=32)
+def _hot_people(source: DataFrame, min_rows: int) -> HotKeys:
+    return hot_keys(source.select("employee_id"), ["employee_id"], min_rows)
+
+
+def busy_people(hr: HrTables, min_rows: int = MIN_HOT_ROWS) -> HotKeys:
+    """People with a share of salary rows too large for one task, counted once per table bundle.
+
+    The salary history is the largest table and the timeline is built from
+    it, so the same people are hot in the salary window, the salary-to-frame
+    join and the timeline window.  Counting runs on the raw table (one
+    column, no de-duplication).
+    """
+    return _hot_people(hr.statistics_source().salary, min_rows)

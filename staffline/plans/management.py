@@ -13,6 +13,7 @@ from staffline.functions.numbers import round_ratio
 from staffline.model import HrTables
 from staffline.operators.repair import open_rows
 from staffline.operators.sequence import ordered_neighbors
+from staffline.operators.skew import hot_keys
 
 MANAGER_TITLE = "Manager"
 TITLE_ORDER = ("from_date", "to_date", "title")
@@ -44,7 +45,8 @@ def days_to_manager(hr: HrTables, title: str = MANAGER_TITLE) -> DataFrame:
 
 def titles_with_previous(hr: HrTables) -> DataFrame:
     """Every title row with ``previous_title`` in the person's title order."""
-    return ordered_neighbors(hr.title, ["employee_id"], TITLE_ORDER, ["title"], previous_prefix="previous_")
+    hot = hot_keys(hr.statistics_source().title.select("employee_id"), ["employee_id"])
+    return ordered_neighbors(hr.title, ["employee_id"], TITLE_ORDER, ["title"], previous_prefix="previous_", hot=hot)
 
 
 def titles_before_manager(hr: HrTables, title: str = MANAGER_TITLE) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from staffline.functions.dates import calendar_year_diff, month_field
 from staffline.functions.numbers import percent_change, round_ratio
 from staffline.model import DEFAULT_AS_OF, HrTables
-from staffline.operators.joins import ROWS_PER_SPLIT, join_small
+from staffline.operators.joins import join_small
+from staffline.operators.skew import MIN_HOT_ROWS
 from staffline.plans.dashboards import BENCHMARK_KEYS, benchmark_sums
 from staffline.plans.snapshot import previous_salary_latest, snapshot_detail
 from staffline.plans.timeline import career_frames, label_events, timeline_slices
@@ -65,11 +66,11 @@ def attach_benchmarks(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     return out
 
 
-def _events_with_tenure(hr: HrTables, as_of: datetime.date, rows_per_split: int) -> DataFrame:
+def _events_with_tenure(hr: HrTables, as_of: datetime.date, min_hot_rows: int) -> DataFrame:
     frames = career_frames(hr).join(
         previous_salary_latest(hr).withColumnRenamed("amount", "previous_latest_salary"), "employee_id", "left"
     )
-    slices = label_events(timeline_slices(hr, frames=frames, rows_per_split=rows_per_split))
+    slices = label_events(timeline_slices(hr, frames=frames, min_hot_rows=min_hot_rows))
     return slices.withColumns(
         {
             "employee_age": calendar_year_diff(as_of, F.col("birth_date")),
@@ -87,15 +88,15 @@ def shared_snapshot(hr: HrTables, as_of: datetime.date) -> DataFrame:
 
 
 def benchmark_comparison(
-    hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF, rows_per_split: int = ROWS_PER_SPLIT
+    hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF, min_hot_rows: int = MIN_HOT_ROWS
 ) -> DataFrame:
     """Each slice's salary against the current mean salary of its tenure, title, department and gender peers."""
-    events = _events_with_tenure(hr, as_of, rows_per_split)
+    events = _events_with_tenure(hr, as_of, min_hot_rows)
     return attach_benchmarks(events, shared_snapshot(hr, as_of)).select(*COMPARISON_COLUMNS)
 
 
 def historic_employee_records(
-    hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF, rows_per_split: int = ROWS_PER_SPLIT
+    hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF, min_hot_rows: int = MIN_HOT_ROWS
 ) -> DataFrame:
     """Full event history of every person, leavers included.
 
@@ -104,7 +105,7 @@ def historic_employee_records(
     The latest raise is measured against the salary before the person's latest
     salary row and is only filled on event 1.
     """
-    events = _events_with_tenure(hr, as_of, rows_per_split)
+    events = _events_with_tenure(hr, as_of, min_hot_rows)
     latest = F.col("event_order") == 1
     base = F.col("previous_latest_salary")
     events = events.withColumns(

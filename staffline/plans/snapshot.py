@@ -13,7 +13,7 @@ from staffline.model import DEFAULT_AS_OF, OPEN, HrTables
 from staffline.operators.joins import join_small
 from staffline.operators.repair import open_rows
 from staffline.operators.sequence import ordered_neighbors
-from staffline.plans.base import departments, manager_terms, people
+from staffline.plans.base import busy_people, departments, manager_terms, people
 
 SALARY_ORDER = ("from_date", "to_date", "amount")
 
@@ -23,7 +23,9 @@ def salary_with_previous(hr: HrTables) -> DataFrame:
 
     A person's rows are ordered by from_date, to_date and amount.
     """
-    return ordered_neighbors(hr.salary, ["employee_id"], SALARY_ORDER, ["amount"], previous_prefix="previous_")
+    return ordered_neighbors(
+        hr.salary, ["employee_id"], SALARY_ORDER, ["amount"], previous_prefix="previous_", hot=busy_people(hr)
+    )
 
 
 def previous_salary_current(hr: HrTables) -> DataFrame:

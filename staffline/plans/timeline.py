@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from staffline.functions.numbers import round_ratio
 from staffline.model import HrTables
-from staffline.operators.joins import ROWS_PER_SPLIT, join_small, join_splitting_hot_keys
+from staffline.operators.joins import join_small, join_splitting_hot_keys
+from staffline.operators.skew import MIN_HOT_ROWS
 from staffline.operators.sequence import ordered_neighbors
 from staffline.operators.temporal import overlap
-from staffline.plans.base import departments, manager_terms, people
+from staffline.plans.base import busy_people, departments, manager_terms, people
 
 # Slice order within a person; it is total because each source row is
 # identified by the columns listed.
@@ -81,7 +82,7 @@ def timeline_slices(
     hr: HrTables,
     frames: DataFrame | None = None,
     keep_empty: bool = True,
-    rows_per_split: int = ROWS_PER_SPLIT,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """All slices with source periods, previous-slice values and ``event_order`` (1 = latest).
 
@@ -92,7 +93,8 @@ def timeline_slices(
         "employee_id", "amount", F.col("from_date").alias("sal_from"), F.col("to_date").alias("sal_to")
     )
     condition = overlap(F.col("sal_from"), F.col("sal_to"), F.col("frame_from"), F.col("frame_to"), keep_empty)
-    slices = join_splitting_hot_keys(salary, frames, "employee_id", condition, rows_per_split=rows_per_split)
+    hot = busy_people(hr, min_hot_rows)
+    slices = join_splitting_hot_keys(salary, frames, "employee_id", condition, hot=hot)
     slices = slices.withColumns(
         {
             "effective_date": F.greatest("frame_from", "sal_from"),
@@ -107,6 +109,7 @@ def timeline_slices(
         ["title", "salary", "department", "manager"],
         previous_prefix="previous_",
         position_from_end="event_order",
+        hot=hot,
     )
 
 
