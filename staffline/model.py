@@ -89,6 +89,10 @@ class HrTables:
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
+    def replace(self, **tables: DataFrame) -> "HrTables":
+        """A copy with some tables swapped."""
+        return HrTables(**{**self.as_dict(), **tables})
+
     def statistics_source(self) -> "HrTables":
         """Tables to count rows per key on: the raw tables when known (no de-duplication needed)."""
         return self.source if self.source is not None else self
