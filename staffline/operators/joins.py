@@ -17,6 +17,7 @@ Two situations need care in this model:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -27,11 +28,13 @@ from staffline.operators.skew import MIN_HOT_ROWS, HotKeys, hot_keys
 # Inputs up to this many rows are broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
 
+@lru_cache(maxsize=128)
 def checked_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
     """Persist ``df``, count it, and return it marked for broadcast if it is small enough.
 
     Returns ``None`` when it has more than ``max_rows`` rows.  The persisted copy
-    is recomputed from its lineage if an executor holding it is lost.
+    is recomputed from its lineage if an executor holding it is lost.  A
+    DataFrame is checked once; later joins reuse the answer.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows = kept.limit(max_rows + 1).count()

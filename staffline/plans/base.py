@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.functions.text import full_name
-from staffline.model import HrTables
+from staffline.model import OPEN, HrTables
 from staffline.operators.joins import join_small
-from staffline.operators.repair import open_rows, repair_tables
+from staffline.operators.repair import repair_tables
 from staffline.operators.skew import MIN_HOT_ROWS, HotKeys, hot_keys
 from staffline.sources.raw import read_raw_tables
 
@@ -34,7 +34,12 @@ def people(hr: HrTables) -> DataFrame:
 
 def departments(hr: HrTables) -> DataFrame:
     """``department_id, department`` (the department's name)."""
-    return hr.department.select(F.col("id").alias("department_id"), F.col("dept_name").alias("department"))
+    return _departments(hr.department)
+
+
+@lru_cache(maxsize=32)
+def _departments(department: DataFrame) -> DataFrame:
+    return department.select(F.col("id").alias("department_id"), F.col("dept_name").alias("department"))
 
 
 def manager_terms(hr: HrTables, open_only: bool = False) -> DataFrame:
@@ -42,15 +47,21 @@ def manager_terms(hr: HrTables, open_only: bool = False) -> DataFrame:
 
     The term table is small and is broadcast (after a size check) against the
     employee table to pick up names, so the employee table is only scanned.
+    The result is built once per table bundle, so its own size check runs once.
     """
-    terms = open_rows(hr.department_manager) if open_only else hr.department_manager
-    terms = terms.select(
+    terms = _manager_terms(hr.department_manager, hr.employee)
+    return terms.where(F.col("mgr_to") == F.lit(OPEN)) if open_only else terms
+
+
+@lru_cache(maxsize=32)
+def _manager_terms(department_manager: DataFrame, employee: DataFrame) -> DataFrame:
+    terms = department_manager.select(
         "department_id",
         F.col("employee_id").alias("manager_id"),
         F.col("from_date").alias("mgr_from"),
         F.col("to_date").alias("mgr_to"),
     )
-    names = hr.employee.select(
+    names = employee.select(
         F.col("id").alias("manager_id"),
         full_name(F.col("first_name"), F.col("last_name")).alias("manager"),
     )

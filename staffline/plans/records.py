@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from staffline.functions.dates import calendar_year_diff, month_field
 from staffline.functions.numbers import percent_change, round_ratio
 from staffline.model import DEFAULT_AS_OF, HrTables
-from staffline.operators.joins import join_small
+from staffline.operators.joins import checked_small
 from staffline.operators.skew import MIN_HOT_ROWS
-from staffline.plans.dashboards import BENCHMARK_KEYS, benchmark_sums
+from staffline.plans.dashboards import BENCHMARK_KEYS
 from staffline.plans.snapshot import previous_salary_latest, snapshot_detail
 from staffline.plans.timeline import career_frames, label_events, timeline_slices
 
@@ -37,22 +37,50 @@ COMPARISON_COLUMNS = (
 BENCHMARK_ORDER = ("tenure", "title", "department", "gender")
 
 
+def peer_sums(snapshot: DataFrame) -> DataFrame:
+    """Exact salary sum and count of current staff for all four peer groupings at once.
+
+    Columns ``kind, peer, _sum, _count`` with the group value as text.  Each
+    snapshot row is expanded to its four groupings and aggregated once, so the
+    snapshot is read a single time; the result has one row per group value.
+    """
+    groups = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("peer"))
+                for kind, key in BENCHMARK_KEYS.items()
+            ]
+        )
+    )
+    return (
+        snapshot.select(groups.alias("_g"), "salary")
+        .groupBy(F.col("_g.kind").alias("kind"), F.col("_g.peer").alias("peer"))
+        .agg(F.sum(F.col("salary").cast("decimal(38,0)")).alias("_sum"), F.count(F.lit(1)).alias("_count"))
+    )
+
+
 def attach_benchmarks(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Inner-join each slice with its four peer groups and compare its salary with them.
 
     ``events`` needs ``company_tenure_years``.  Peer groups come from current
     staff; a slice with no peers in any of the four groups is dropped.  The
-    benchmark tables have one row per peer group and are broadcast after a
-    size check.  ``X_comparison`` uses the exact, unrounded mean
+    peer table has one row per group value; it is size-checked once and
+    broadcast.  ``X_comparison`` uses the exact, unrounded mean
     ``sum / count``: ``100 * (salary * count - sum) / sum``.
     """
+    sums = peer_sums(snapshot)
+    checked = checked_small(sums)
+    peers = checked if checked is not None else sums
     out = events
     for kind in BENCHMARK_ORDER:
         key = BENCHMARK_KEYS[kind]
-        sums = benchmark_sums(snapshot, kind).select(
-            key, F.col("_sum").alias(f"_{kind}_sum"), F.col("_count").alias(f"_{kind}_n")
+        key_type = dict(events.dtypes)[key]
+        table = peers.where(F.col("kind") == kind).select(
+            F.col("peer").cast(key_type).alias(key),
+            F.col("_sum").alias(f"_{kind}_sum"),
+            F.col("_count").alias(f"_{kind}_n"),
         )
-        out = join_small(out, sums, key)
+        out = out.join(table, key)
         total = F.col(f"_{kind}_sum")
         n = F.col(f"_{kind}_n")
         out = out.withColumns(

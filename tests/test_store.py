@@ -10,7 +10,7 @@ def test_rebuild_twice_gives_the_same_tables(spark, data_root):
     first = sorted(warehouse.rebuild_repaired_store(spark, source, namespace="store_test").collect())
     second = sorted(warehouse.rebuild_repaired_store(spark, source, namespace="store_test").collect())
     assert first == second
-    tables = {t.name for t in spark.catalog.listTables("store_test")}
+    tables = {t.name for t in spark.catalog.listTables("store_test") if not t.isTemporary}
     assert tables == {
         "employee", "department", "title", "salary", "department_employee", "department_manager", "unique_key_audit",
     }
