@@ -74,7 +74,8 @@ def current_employee_snapshot(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def _snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return snap.current_employee_snapshot(load_repaired(spark, source_dir), AS_OF)
+    """Snapshot rows for questions that never read the raise."""
+    return snap.current_staff(load_repaired(spark, source_dir), AS_OF)
 
 
 def _detail(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,6 +230,7 @@ def male_average_raise(spark: SparkSession, source_dir: str) -> DataFrame:
     return cq.male_average_raise(_detail(spark, source_dir))
 
 
+
 def longest_department_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Longest open department period in days and how many share it."""
     return cq.longest_department_tenure(load_repaired(spark, source_dir), AS_OF)
@@ -236,7 +238,8 @@ def longest_department_tenure(spark: SparkSession, source_dir: str) -> DataFrame
 
 def longest_current_position_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Longest time in the current title in days and how many share it."""
-    return cq.longest_current_position_days(_detail(spark, source_dir), AS_OF)
+    hr = load_repaired(spark, source_dir)
+    return cq.longest_current_position_days(snap.snapshot_detail(hr, AS_OF, with_raise=False), AS_OF)
 
 
 def current_manager_tenure(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -111,8 +111,8 @@ def _events_with_tenure(hr: HrTables, as_of: datetime.date, min_hot_rows: int) -
 
 
 def shared_snapshot(hr: HrTables, as_of: datetime.date) -> DataFrame:
-    """The snapshot, persisted because four benchmark tables and dashboards read it."""
-    return snapshot_detail(hr, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    """Current staff (no raise needed), persisted because the peer table and its check read it."""
+    return snapshot_detail(hr, as_of, with_raise=False).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def benchmark_comparison(

@@ -103,18 +103,28 @@ SNAPSHOT_COLUMNS = (
 )
 
 
-def snapshot_detail(hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
+def snapshot_detail(hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF, with_raise: bool = True) -> DataFrame:
     """The snapshot with helper columns used by later steps.
 
     Besides the snapshot columns it keeps ``previous_salary`` (the base of the
     current raise), ``raise_hundredths`` (the raise percentage in hundredths),
     ``title_from_date``, ``dept_from_date`` and ``hire_date``.
+
+    The raise needs the salary before each open row, which orders a person's
+    whole salary history.  Callers that never read the raise pass
+    ``with_raise=False``: the rows are the same, the raise columns are NULL,
+    and only open salary rows are read.
     """
-    open_salary = (
-        salary_with_previous(hr)
-        .where(F.col("to_date") == F.lit(OPEN))
-        .select("employee_id", F.col("amount").alias("salary"), F.col("previous_amount").alias("previous_salary"))
-    )
+    if with_raise:
+        open_salary = (
+            salary_with_previous(hr)
+            .where(F.col("to_date") == F.lit(OPEN))
+            .select("employee_id", F.col("amount").alias("salary"), F.col("previous_amount").alias("previous_salary"))
+        )
+    else:
+        open_salary = open_rows(hr.salary).select(
+            "employee_id", F.col("amount").alias("salary"), F.lit(None).cast("bigint").alias("previous_salary")
+        )
     per_person = (
         people(hr)
         .join(_open_title(hr), "employee_id")
@@ -146,6 +156,15 @@ def snapshot_detail(hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF) -> DataF
     )
 
 
+def current_staff(hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
+    """The snapshot's rows and columns without the raise (``salary_percentage_change`` is NULL).
+
+    For questions and benchmarks that use salary, titles, departments,
+    managers and tenures only.
+    """
+    return snapshot_detail(hr, as_of, with_raise=False).select(*SNAPSHOT_COLUMNS)
+
+
 def current_employee_snapshot(hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
     """One row per current employee (open title, salary, department and department manager).
 
