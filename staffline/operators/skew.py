@@ -4,7 +4,7 @@ A key is hot when it has more rows than ``max(min_rows, total_rows /
 partitions)``, where ``partitions`` is ``spark.sql.shuffle.partitions``: such a
 key alone would make its task larger than an even share of the shuffle.  The
 per-key counts are a map-side combined aggregation, and only the hot keys
-(at most ``partitions`` of them by construction) reach the driver's plan, as a
+(at most ``partitions`` of them by construction) enter the query plan, as a
 broadcast table.
 """
 

@@ -112,7 +112,7 @@ FROM r_title WHERE to_date <> {OPEN_SQL}
 UNION ALL
 SELECT de.employee_id, 'department', d.dept_name, de.from_date, de.to_date,
        CAST(date_part('year', age(de.to_date, de.from_date)) * 12 + date_part('month', age(de.to_date, de.from_date)) AS BIGINT)
-FROM r_department_employee de JOIN r_department d ON d.id = de.department_id WHERE de.to_date <> {OPEN_SQL}""",
+FROM r_department_employee de LEFT JOIN r_department d ON d.id = de.department_id WHERE de.to_date <> {OPEN_SQL}""",
 )
 
 REBUILD_REPAIRED_STORE_SQL = with_ctes(

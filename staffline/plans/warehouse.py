@@ -25,7 +25,14 @@ from staffline.plans.audits import unique_key_audit
 from staffline.plans.records import employee_deep_dive, historic_employee_records
 from staffline.plans.snapshot import current_employee_snapshot
 from staffline.sources.raw import read_raw_tables
-from staffline.sources.store import materialize_table, new_run_folder, publish_view, rebuild_namespace, store_root
+from staffline.sources.store import (
+    cut_lineage,
+    materialize_table,
+    new_run_folder,
+    publish_view,
+    rebuild_namespace,
+    store_root,
+)
 
 DEFAULT_NAMESPACE = "hr_store"
 LAYOUT_NAMESPACE = "hr_layout"
@@ -159,7 +166,8 @@ def publish_analytics_views(
     publish_view(dash.gender_benchmark(snapshot), "gender_benchmark")
     publish_view(dash.department_benchmark(snapshot), "department_benchmark")
     publish_view(dash.title_benchmark(snapshot), "title_benchmark")
-    publish_view(historic_employee_records(hr, as_of), "historic_employee_records")
+    # The event history is the deepest plan; materialize it once for it and the deep dive.
+    publish_view(cut_lineage(historic_employee_records(hr, as_of)), "historic_employee_records")
     publish_view(employee_deep_dive(spark.table("historic_employee_records")), "employee_deep_dive")
     frames = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")

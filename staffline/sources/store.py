@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -69,3 +70,16 @@ def temp_table(df: DataFrame, name: str) -> DataFrame:
 def publish_view(df: DataFrame, name: str) -> None:
     """Create or replace a session view."""
     df.createOrReplaceTempView(name)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` so later reads do not replay its whole lineage.
+
+    Uses a reliable ``checkpoint`` into the folder the session names in
+    ``spark.checkpoint.dir`` (shared storage on a cluster).  Without one, the
+    result is persisted to memory and disk, which Spark recomputes from lineage
+    if an executor is lost.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
