@@ -372,10 +372,28 @@ def most_versioned_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.most_versioned_keys(raw, "employee_id", "department_count")
 
 
-def entity_history(spark: SparkSession, source_dir: str, employee_id: int = 5000010001) -> DataFrame:
-    """One person's raw salary periods in date order."""
-    raw = read_table(spark, source_dir, "salary")
-    return profiling.entity_history(raw, "employee_id", employee_id, ("from_date", "to_date", "amount"))
+HISTORY_VALUE_COLUMN = {
+    "salary": "amount",
+    "title": "title",
+    "department_employee": "department_id",
+    "department_manager": "department_id",
+}
+
+
+def entity_history(
+    spark: SparkSession,
+    source_dir: str,
+    employee_id: int | str = 5000010001,
+    table: str = "salary",
+    key: str = "employee_id",
+) -> DataFrame:
+    """One person's (or, with ``key="department_id"``, one department's) raw periods in date order.
+
+    The key predicate is pushed into the Parquet scan.
+    """
+    raw = read_table(spark, source_dir, table)
+    order = ("from_date", "to_date", HISTORY_VALUE_COLUMN[table])
+    return profiling.entity_history(raw, key, employee_id, order)
 
 
 def unique_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,29 +13,29 @@ from staffline.model import DEFAULT_AS_OF, OPEN, HrTables
 from staffline.operators.joins import join_small
 from staffline.operators.repair import open_rows
 from staffline.operators.sequence import ordered_neighbors
+from staffline.operators.skew import MIN_HOT_ROWS
 from staffline.plans.base import busy_people, departments, manager_terms, people
 
 SALARY_ORDER = ("from_date", "to_date", "amount")
 
 
-def salary_with_previous(hr: HrTables) -> DataFrame:
+def salary_with_previous(hr: HrTables, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Every salary row with ``previous_amount``, the amount of the row before it.
 
     A person's rows are ordered by from_date, to_date and amount.
     """
-    return ordered_neighbors(
-        hr.salary, ["employee_id"], SALARY_ORDER, ["amount"], previous_prefix="previous_", hot=busy_people(hr)
-    )
+    hot = busy_people(hr, min_hot_rows)
+    return ordered_neighbors(hr.salary, ["employee_id"], SALARY_ORDER, ["amount"], previous_prefix="previous_", hot=hot)
 
 
-def previous_salary_current(hr: HrTables) -> DataFrame:
+def previous_salary_current(hr: HrTables, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """For each open salary row, the amount of the row just before it (NULL for a first row).
 
     Columns ``employee_id, to_date, amount`` where ``amount`` is the previous amount.
     The lag runs over all of a person's rows before the open-row filter.
     """
     return (
-        salary_with_previous(hr)
+        salary_with_previous(hr, min_hot_rows)
         .where(F.col("to_date") == F.lit(OPEN))
         .select("employee_id", "to_date", F.col("previous_amount").alias("amount"))
     )

@@ -113,9 +113,9 @@ def timeline_slices(
     )
 
 
-def historic_join_table(hr: HrTables, keep_empty: bool = True) -> DataFrame:
+def historic_join_table(hr: HrTables, keep_empty: bool = True, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Every person's slices with the values of the previous slice."""
-    return timeline_slices(hr, keep_empty=keep_empty).select(*HISTORIC_JOIN_COLUMNS)
+    return timeline_slices(hr, keep_empty=keep_empty, min_hot_rows=min_hot_rows).select(*HISTORIC_JOIN_COLUMNS)
 
 
 # Event rules in priority order: (label, previous-value column, comparison, current column).
@@ -160,6 +160,7 @@ CHANGE_EVENT_COLUMNS = (
 )
 
 
-def change_events(hr: HrTables, keep_empty: bool = True) -> DataFrame:
+def change_events(hr: HrTables, keep_empty: bool = True, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Each slice with its reverse order, event name and pay change."""
-    return label_events(timeline_slices(hr, keep_empty=keep_empty)).select(*CHANGE_EVENT_COLUMNS)
+    slices = timeline_slices(hr, keep_empty=keep_empty, min_hot_rows=min_hot_rows)
+    return label_events(slices).select(*CHANGE_EVENT_COLUMNS)

@@ -77,3 +77,15 @@ def test_key_multiplicity_accounts_for_every_row(spark):
     got = {r.row_count: r.total_count for r in key_multiplicity(df, ["id"]).collect()}
     assert got == {2: 2, 1: 2}
     assert sum(k * v for k, v in got.items()) == df.count()
+
+
+def test_entity_history_by_department(spark, data_root):
+    import os
+
+    from staffline import jobs
+
+    rows = jobs.entity_history(
+        spark, os.path.join(data_root, "sf0.001"), "d004", table="department_manager", key="department_id"
+    ).collect()
+    assert rows and all(r.department_id == "d004" for r in rows)
+    assert [r.from_date for r in rows] == sorted(r.from_date for r in rows)
