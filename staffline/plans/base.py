@@ -46,10 +46,13 @@ def manager_terms(hr: HrTables, open_only: bool = False) -> DataFrame:
     """Manager terms with the manager's name: ``department_id, manager_id, manager, mgr_from, mgr_to``.
 
     The term table is small and is broadcast (after a size check) against the
-    employee table to pick up names, so the employee table is only scanned.
-    The result is built once per table bundle, so its own size check runs once.
+    employee rows as exported, so the employee table is only scanned: its
+    de-duplication (a full shuffle) is applied to the few matching rows
+    instead.  Names are copied unchanged by the repair, so this gives the same
+    names.  The result is built once per table bundle, so its own size check
+    runs once.
     """
-    terms = _manager_terms(hr.department_manager, hr.employee)
+    terms = _manager_terms(hr.department_manager, hr.statistics_source().employee)
     return terms.where(F.col("mgr_to") == F.lit(OPEN)) if open_only else terms
 
 
@@ -65,8 +68,10 @@ def _manager_terms(department_manager: DataFrame, employee: DataFrame) -> DataFr
         F.col("id").alias("manager_id"),
         full_name(F.col("first_name"), F.col("last_name")).alias("manager"),
     )
-    return join_small(names, terms, "manager_id").select(
-        "department_id", "manager_id", "manager", "mgr_from", "mgr_to"
+    return (
+        join_small(names, terms, "manager_id")
+        .select("department_id", "manager_id", "manager", "mgr_from", "mgr_to")
+        .distinct()
     )
 
 
