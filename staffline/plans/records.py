@@ -115,12 +115,20 @@ def shared_snapshot(hr: HrTables, as_of: datetime.date) -> DataFrame:
     return snapshot_detail(hr, as_of, with_raise=False).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _with_peers(events: DataFrame, hr: HrTables, as_of: datetime.date) -> DataFrame:
+    """Attach the benchmarks; the current-staff table is released once the peer table is built."""
+    staff = shared_snapshot(hr, as_of)
+    out = attach_benchmarks(events, staff)
+    staff.unpersist()
+    return out
+
+
 def benchmark_comparison(
     hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF, min_hot_rows: int = MIN_HOT_ROWS
 ) -> DataFrame:
     """Each slice's salary against the current mean salary of its tenure, title, department and gender peers."""
     events = _events_with_tenure(hr, as_of, min_hot_rows)
-    return attach_benchmarks(events, shared_snapshot(hr, as_of)).select(*COMPARISON_COLUMNS)
+    return _with_peers(events, hr, as_of).select(*COMPARISON_COLUMNS)
 
 
 def historic_employee_records(
@@ -142,7 +150,7 @@ def historic_employee_records(
             "latest_salary_percentage_change": F.when(latest, percent_change(F.col("salary"), base)),
         }
     )
-    return attach_benchmarks(events, shared_snapshot(hr, as_of)).select(*RECORD_COLUMNS)
+    return _with_peers(events, hr, as_of).select(*RECORD_COLUMNS)
 
 
 def employee_deep_dive(records: DataFrame, depth: int = 5) -> DataFrame:
