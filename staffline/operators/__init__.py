@@ -8,10 +8,13 @@ from staffline.operators.repair import (
     repair_tables,
 )
 from staffline.operators.sequence import ordered_neighbors
+from staffline.operators.skew import HotKeys, hot_keys
 from staffline.operators.stats import mean_by, salary_profile
 from staffline.operators.temporal import overlap, period_intersection
 
 __all__ = [
+    "HotKeys",
+    "hot_keys",
     "join_small",
     "join_splitting_hot_keys",
     "mean_by",

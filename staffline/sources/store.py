@@ -80,6 +80,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     result is persisted to memory and disk, which Spark recomputes from lineage
     if an executor is lost.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    if df.sparkSession.conf.get("spark.checkpoint.dir", None):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
