@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffline.model import DEFAULT_AS_OF
 from staffline.operators import profiling
 from staffline.operators.repair import repair_entity_dates, repair_period_dates
-from staffline.plans import audits, churn, current_questions as cq, dashboards as dash, management as mgmt
+from staffline.plans import audits, churn, current_questions as cq, dashboards as dash, management as mgmt, movement
 from staffline.plans import records as rec
 from staffline.plans import reports, snapshot as snap, timeline, warehouse
 from staffline.plans.base import load_repaired
@@ -348,6 +348,11 @@ def department_rank_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return mgmt.department_rank_gap(_snapshot(spark, source_dir))
 
 
+def department_transfer_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of moves from each department to each other department."""
+    return movement.department_transfer_flows(load_repaired(spark, source_dir))
+
+
 # --- profiling, audits and the store -----------------------------------------
 
 

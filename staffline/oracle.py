@@ -13,6 +13,7 @@ from staffline.plans import (
     current_questions_sql,
     dashboards_sql,
     management_sql,
+    movement_sql,
     snapshot_sql,
     timeline_sql,
 )
@@ -24,6 +25,7 @@ _MODULES = (
     timeline_sql,
     churn_sql,
     management_sql,
+    movement_sql,
     audits_sql,
 )
 
