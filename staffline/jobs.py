@@ -14,6 +14,7 @@ from staffline.model import DEFAULT_AS_OF
 from staffline.operators import profiling
 from staffline.operators.repair import repair_entity_dates, repair_period_dates
 from staffline.plans import audits, churn, current_questions as cq, dashboards as dash, management as mgmt, movement
+from staffline.plans import payroll
 from staffline.plans import records as rec
 from staffline.plans import reports, snapshot as snap, timeline, warehouse
 from staffline.plans.base import load_repaired
@@ -353,6 +354,11 @@ def department_transfer_flows(spark: SparkSession, source_dir: str) -> DataFrame
     return movement.department_transfer_flows(load_repaired(spark, source_dir))
 
 
+def salary_by_calendar_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headcount and mean salary on the payroll at each year-end."""
+    return payroll.salary_by_calendar_year(load_repaired(spark, source_dir), AS_OF)
+
+
 # --- profiling, audits and the store -----------------------------------------
 
 

@@ -14,6 +14,7 @@ from staffline.plans import (
     dashboards_sql,
     management_sql,
     movement_sql,
+    payroll_sql,
     snapshot_sql,
     timeline_sql,
 )
@@ -26,6 +27,7 @@ _MODULES = (
     churn_sql,
     management_sql,
     movement_sql,
+    payroll_sql,
     audits_sql,
 )
 
