@@ -52,3 +52,20 @@ def month_field(start: Column, end: DateLike) -> Column:
     """The months part (0 to 11) of the calendar span from ``start`` to ``end``."""
     total = whole_months(start, end)
     return F.when(total >= 0, total % 12).otherwise(-((-total) % 12)).cast("bigint")
+
+
+def last_year_end(as_of: datetime.date) -> int:
+    """The year of the last 31 December on or before ``as_of``."""
+    return as_of.year if (as_of.month, as_of.day) == (12, 31) else as_of.year - 1
+
+
+def year_ends_covered(start: Column, end: Column, as_of: datetime.date) -> Column:
+    """Years Y whose 31 December lies in ``[start, end)`` and not after ``as_of``, as an array.
+
+    31 December of ``year(start)`` is always on or after ``start``, and 31
+    December of ``year(end)`` is never before ``end``, so the years run from
+    ``year(start)`` to ``year(end) - 1``.
+    """
+    first = F.year(start)
+    last = F.least(F.year(end) - 1, F.lit(last_year_end(as_of)))
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))

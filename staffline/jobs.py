@@ -359,6 +359,11 @@ def salary_by_calendar_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return payroll.salary_by_calendar_year(load_repaired(spark, source_dir), AS_OF)
 
 
+def manager_span_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each department's manager and staff count at every year-end."""
+    return payroll.manager_span_history(load_repaired(spark, source_dir), AS_OF)
+
+
 # --- profiling, audits and the store -----------------------------------------
 
 

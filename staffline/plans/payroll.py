@@ -7,8 +7,11 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffline.functions.dates import year_ends_covered
 from staffline.functions.numbers import round_ratio
 from staffline.model import DEFAULT_AS_OF, HrTables
+from staffline.operators.joins import join_small
+from staffline.plans.base import departments, manager_terms
 
 
 def salary_by_calendar_year(hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
@@ -22,10 +25,7 @@ def salary_by_calendar_year(hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF)
     and ``avg_salary`` (mean amount of those rows, whole number, half away from
     zero).
     """
-    last_year = as_of.year if (as_of.month, as_of.day) == (12, 31) else as_of.year - 1
-    first = F.year("from_date")
-    last = F.least(F.year("to_date") - 1, F.lit(last_year))
-    years = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    years = year_ends_covered(F.col("from_date"), F.col("to_date"), as_of)
     rows = hr.salary.select("employee_id", "amount", F.explode(years).alias("year"))
     agg = rows.groupBy("year").agg(
         F.count_distinct("employee_id").alias("headcount"),
@@ -38,3 +38,34 @@ def salary_by_calendar_year(hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF)
         F.col("salary_rows").cast("bigint").alias("salary_rows"),
         round_ratio(F.col("_sum"), F.col("salary_rows")).alias("avg_salary"),
     )
+
+
+def manager_span_history(hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each department's manager and staff count at every year-end, across all terms.
+
+    At the end of year Y a department's manager is whoever's term runs over
+    31 December of Y, and its staff are the distinct people whose department
+    row does.  Staff rows are expanded to the year-ends they cover and counted
+    per (department, year) first, so only one row per department and year
+    meets the (small) table of manager terms.  Columns: ``year, department,
+    manager_id, manager, staff_count``; a department-year without a manager
+    has no row, one without staff has count 0.
+    """
+    staff = hr.department_employee.select(
+        "employee_id", "department_id",
+        F.explode(year_ends_covered(F.col("from_date"), F.col("to_date"), as_of)).alias("year"),
+    )
+    counts = staff.groupBy("department_id", "year").agg(F.count_distinct("employee_id").alias("staff_count"))
+    terms = manager_terms(hr).select(
+        "department_id", "manager_id", "manager",
+        F.explode(year_ends_covered(F.col("mgr_from"), F.col("mgr_to"), as_of)).alias("year"),
+    )
+    spans = terms.join(counts, ["department_id", "year"], "left")
+    named = join_small(spans, departments(hr), "department_id", "left")
+    return named.select(
+        F.col("year").cast("bigint").alias("year"),
+        "department",
+        "manager_id",
+        "manager",
+        F.coalesce(F.col("staff_count"), F.lit(0)).cast("bigint").alias("staff_count"),
+    )

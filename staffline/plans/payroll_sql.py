@@ -14,3 +14,21 @@ SALARY_BY_CALENDAR_YEAR_SQL = with_ctes(
     f"SELECT year, CAST(count(DISTINCT employee_id) AS BIGINT) AS headcount, CAST(count(*) AS BIGINT) AS salary_rows, "
     f"{half_up('sum(amount)', 'count(*)')} AS avg_salary FROM year_ends GROUP BY year",
 )
+
+MANAGER_SPAN_HISTORY_SQL = with_ctes(
+    {
+        "staff": (
+            "SELECT de.department_id, CAST(y.range AS BIGINT) AS year, count(DISTINCT de.employee_id) AS c "
+            "FROM r_department_employee de, range(year(de.from_date), least(year(de.to_date) - 1, 2020) + 1) y "
+            "GROUP BY 1, 2"
+        ),
+        "terms": (
+            "SELECT dm.department_id, dm.employee_id AS manager_id, concat_ws(' ', e.first_name, e.last_name) AS manager, "
+            "CAST(y.range AS BIGINT) AS year FROM r_department_manager dm JOIN r_employee e ON e.id = dm.employee_id, "
+            "range(year(dm.from_date), least(year(dm.to_date) - 1, 2020) + 1) y"
+        ),
+    },
+    "SELECT t.year, d.dept_name AS department, t.manager_id, t.manager, CAST(coalesce(s.c, 0) AS BIGINT) AS staff_count "
+    "FROM terms t LEFT JOIN staff s ON s.department_id = t.department_id AND s.year = t.year "
+    "LEFT JOIN r_department d ON d.id = t.department_id",
+)
