@@ -354,6 +354,11 @@ def department_transfer_flows(spark: SparkSession, source_dir: str) -> DataFrame
     return movement.department_transfer_flows(load_repaired(spark, source_dir))
 
 
+def title_transition_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of moves from each title to each other title."""
+    return movement.title_transition_flows(load_repaired(spark, source_dir))
+
+
 def salary_by_calendar_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headcount and mean salary on the payroll at each year-end."""
     return payroll.salary_by_calendar_year(load_repaired(spark, source_dir), AS_OF)

@@ -39,3 +39,22 @@ def department_transfer_flows(hr: HrTables) -> DataFrame:
         "to_id", "left",
     )
     return with_to.select("from_department", "to_department", F.col("transfer_count").cast("bigint"))
+
+
+TITLE_ORDER = ("from_date", "to_date", "title")
+
+
+def title_transition_flows(hr: HrTables) -> DataFrame:
+    """How many times people moved from one title to another: the career paths.
+
+    A person's title rows are ordered by from_date, to_date and title; each
+    row whose title differs from the row before it is one move.  Columns
+    ``from_title, to_title, transition_count``; titles compare exactly.
+    """
+    hot = hot_keys(hr.statistics_source().title.select("employee_id"), ["employee_id"])
+    moves = ordered_neighbors(hr.title, ["employee_id"], TITLE_ORDER, ["title"], hot=hot).where(
+        F.col("previous_title") != F.col("title")
+    )
+    return moves.groupBy(F.col("previous_title").alias("from_title"), F.col("title").alias("to_title")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("transition_count")
+    )

@@ -15,3 +15,14 @@ DEPARTMENT_TRANSFER_FLOWS_SQL = with_ctes(
     "FROM moves m LEFT JOIN r_department f ON f.id = m.previous_id LEFT JOIN r_department t ON t.id = m.department_id "
     "WHERE m.previous_id <> m.department_id GROUP BY m.previous_id, m.department_id, f.dept_name, t.dept_name",
 )
+
+TITLE_TRANSITION_FLOWS_SQL = with_ctes(
+    {
+        "steps": (
+            "SELECT title, LAG(title) OVER (PARTITION BY employee_id ORDER BY from_date, to_date, title) AS previous "
+            "FROM r_title"
+        ),
+    },
+    "SELECT previous AS from_title, title AS to_title, CAST(count(*) AS BIGINT) AS transition_count FROM steps "
+    "WHERE previous <> title GROUP BY previous, title",
+)
