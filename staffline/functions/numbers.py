@@ -24,13 +24,32 @@ def _idiv(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def round_ratio(num: Column, den: Column, places: int = 0, half_even: bool = False) -> Column:
-    """``num / den`` rounded at ``places`` decimals, exactly.
+def _long(c: Column | int) -> Column:
+    return (c if isinstance(c, Column) else F.lit(c)).cast("bigint")
 
-    Ties go away from zero, or to the even neighbour with ``half_even``.  The
-    result is a bigint for ``places == 0`` and a double otherwise.  NULL when
-    either input is NULL or ``den`` is 0.
-    """
+
+def _try_abs(x: Column) -> Column:
+    """Absolute value of a bigint, NULL instead of overflowing."""
+    return F.when(x < 0, F.try_subtract(F.lit(0).cast("bigint"), x)).otherwise(x)
+
+
+def _round_long(num: Column, den: Column, places: int, half_even: bool) -> Column:
+    """Exact rounding in 64-bit integers; NULL when any step would overflow."""
+    scaled = F.try_multiply(_try_abs(num), _long(10**places))
+    divisor = _try_abs(den)
+    q = _idiv(scaled, divisor)
+    twice_rest = F.try_multiply(scaled - q * divisor, _long(2))
+    if half_even:
+        up = (twice_rest > divisor) | ((twice_rest == divisor) & (q % 2 == 1))
+    else:
+        up = twice_rest >= divisor
+    magnitude = q + F.when(up, 1).otherwise(0)
+    negative = (num < 0) != (den < 0)
+    return F.when(twice_rest.isNotNull(), F.when(negative, -magnitude).otherwise(magnitude))
+
+
+def _round_decimal(num: Column, den: Column, places: int, half_even: bool) -> Column:
+    """Exact rounding in 38-digit whole decimals."""
     n = _whole(num)
     d = _whole(den)
     scaled = F.abs(n) * _whole(10**places)
@@ -43,14 +62,44 @@ def round_ratio(num: Column, den: Column, places: int = 0, half_even: bool = Fal
         up = twice_rest >= divisor
     magnitude = q + F.when(up, 1).otherwise(0)
     negative = (n < 0) != (d < 0)
-    signed = F.when(negative, -magnitude).otherwise(magnitude)
-    result = signed.cast("bigint") if places == 0 else signed.cast("double") / float(10**places)
-    return F.when(d != 0, result)
+    return F.when(negative, -magnitude).otherwise(magnitude)
+
+
+def round_ratio(
+    num: Column,
+    den: Column,
+    places: int = 0,
+    half_even: bool = False,
+    fast: tuple[Column, Column] | None = None,
+) -> Column:
+    """``num / den`` rounded at ``places`` decimals, exactly.
+
+    Ties go away from zero, or to the even neighbour with ``half_even``.  The
+    result is a bigint for ``places == 0`` and a double otherwise.  NULL when
+    either input is NULL or ``den`` is 0.
+
+    ``fast`` optionally gives the same numerator and denominator as bigint
+    expressions built with overflow-checked arithmetic (``try_add``,
+    ``try_multiply``, ...), which are NULL where 64 bits do not suffice.  Rows
+    are then rounded in 64-bit integers and only fall back to the slower
+    38-digit decimal path where a step would overflow.
+    """
+    exact = _round_decimal(num, den, places, half_even)
+    value = exact if fast is None else F.coalesce(_round_long(fast[0], fast[1], places, half_even), exact)
+    result = value.cast("bigint") if places == 0 else value.cast("double") / float(10**places)
+    return F.when(_whole(den) != 0, result)
+
+
+def change_ratio(new: Column, old: Column, factor: int, places: int) -> Column:
+    """``factor * (new - old) / old`` rounded half away from zero, with the 64-bit fast path."""
+    fast_num = F.try_multiply(F.try_subtract(_long(new), _long(old)), _long(factor))
+    exact_num = (_whole(new) - _whole(old)) * _whole(factor)
+    return round_ratio(exact_num, old, places, fast=(fast_num, _long(old)))
 
 
 def percent_change(new: Column, old: Column, places: int = 2) -> Column:
     """``100 * (new - old) / old`` rounded half away from zero; NULL when ``old`` is NULL or 0."""
-    return round_ratio((_whole(new) - _whole(old)) * _whole(100), old, places)
+    return change_ratio(new, old, 100, places)
 
 
 def exact_sqrt_rounded(num: Column, den: Column) -> Column:

@@ -52,11 +52,18 @@ def peer_sums(snapshot: DataFrame) -> DataFrame:
             ]
         )
     )
-    return (
+    sums = (
         snapshot.select(groups.alias("_g"), "salary")
         .groupBy(F.col("_g.kind").alias("kind"), F.col("_g.peer").alias("peer"))
         .agg(F.sum(F.col("salary").cast("decimal(38,0)")).alias("_sum"), F.count(F.lit(1)).alias("_count"))
     )
+    return sums.withColumns(
+        {
+            # The rounded mean depends only on the group, so it is computed here once per group.
+            "_mean": round_ratio(F.col("_sum"), F.col("_count")),
+            "_sum_long": F.col("_sum").try_cast("bigint"),
+        }
+    )
 
 
 def attach_benchmarks(events: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -77,20 +84,21 @@ def attach_benchmarks(events: DataFrame, snapshot: DataFrame) -> DataFrame:
         key_type = dict(events.dtypes)[key]
         table = peers.where(F.col("kind") == kind).select(
             F.col("peer").cast(key_type).alias(key),
+            F.col("_mean").alias(f"{kind}_benchmark_salary"),
             F.col("_sum").alias(f"_{kind}_sum"),
+            F.col("_sum_long").alias(f"_{kind}_sum_long"),
             F.col("_count").alias(f"_{kind}_n"),
         )
         out = out.join(table, key)
         total = F.col(f"_{kind}_sum")
+        total_long = F.col(f"_{kind}_sum_long")
         n = F.col(f"_{kind}_n")
-        out = out.withColumns(
-            {
-                f"{kind}_benchmark_salary": round_ratio(total, n),
-                f"{kind}_comparison": round_ratio(
-                    (F.col("salary").cast("decimal(38,0)") * n - total) * 100, total
-                ),
-            }
-        ).drop(f"_{kind}_sum", f"_{kind}_n")
+        salary = F.col("salary")
+        fast = F.try_multiply(F.try_subtract(F.try_multiply(salary, n), total_long), F.lit(100).cast("bigint"))
+        exact = (salary.cast("decimal(38,0)") * n - total) * 100
+        out = out.withColumn(
+            f"{kind}_comparison", round_ratio(exact, total, fast=(fast, total_long))
+        ).drop(f"_{kind}_sum", f"_{kind}_sum_long", f"_{kind}_n")
     return out
 
 

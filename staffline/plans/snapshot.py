@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import calendar_year_diff
-from staffline.functions.numbers import round_ratio
+from staffline.functions.numbers import change_ratio
 from staffline.model import DEFAULT_AS_OF, OPEN, HrTables
 from staffline.operators.joins import join_small
 from staffline.operators.repair import open_rows
@@ -133,9 +133,7 @@ def snapshot_detail(hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF, with_rai
     )
     with_manager = join_small(per_person, manager_terms(hr, open_only=True).select("department_id", "manager"), "department_id")
     with_name = join_small(with_manager, departments(hr), "department_id")
-    raise_hundredths = round_ratio(
-        (F.col("salary") - F.col("previous_salary")).cast("decimal(38,0)") * 10000, F.col("previous_salary")
-    )
+    raise_hundredths = change_ratio(F.col("salary"), F.col("previous_salary"), 10000, 0)
     return with_name.select(
         "employee_id",
         "employee_name",

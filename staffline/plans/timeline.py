@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffline.functions.numbers import round_ratio
+from staffline.functions.numbers import change_ratio
 from staffline.model import HrTables
 from staffline.operators.joins import join_small, join_splitting_hot_keys
 from staffline.operators.skew import MIN_HOT_ROWS
@@ -144,7 +144,7 @@ def label_events(slices: DataFrame) -> DataFrame:
     for label, before, op, after in EVENT_RULES[1:]:
         name = name.when(_rule(before, op, after), F.lit(label))
     change = F.col("salary") - F.col("previous_salary")
-    hundredths = round_ratio(change.cast("decimal(38,0)") * 10000, F.col("previous_salary"))
+    hundredths = change_ratio(F.col("salary"), F.col("previous_salary"), 10000, 0)
     return slices.withColumns(
         {
             "event_name": name,

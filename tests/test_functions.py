@@ -77,3 +77,16 @@ def test_money_and_one_decimal(spark):
     assert _one(spark, one_decimal_text(F.lit(-0.57))) == "-0.6"
     assert _one(spark, one_decimal_text(F.lit(7.0))) == "7.0"
     assert _one(spark, one_decimal_text(F.lit(0.15))) == "0.2"
+
+
+def test_round_ratio_fast_path_falls_back_on_overflow(spark):
+    from decimal import Decimal
+
+    big = 9 * 10**18
+    exact_num = F.lit(Decimal(big)).cast("decimal(38,0)") * 10
+    fast_num = F.try_multiply(F.lit(big).cast("bigint"), F.lit(10).cast("bigint"))
+    den = F.lit(100).cast("bigint")
+    assert _one(spark, round_ratio(exact_num, den, fast=(fast_num, den))) == 9 * 10**17
+    small = F.lit(7).cast("bigint")
+    assert _one(spark, round_ratio(small, F.lit(2), fast=(small, F.lit(2).cast("bigint")))) == 4
+    assert _one(spark, round_ratio(-small, F.lit(2), fast=(-small, F.lit(2).cast("bigint")))) == -4
