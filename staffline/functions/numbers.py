@@ -85,9 +85,15 @@ def round_ratio(
     38-digit decimal path where a step would overflow.
     """
     exact = _round_decimal(num, den, places, half_even)
-    value = exact if fast is None else F.coalesce(_round_long(fast[0], fast[1], places, half_even), exact)
+    if fast is None:
+        value = exact
+        nonzero = _whole(den) != 0
+    else:
+        value = F.coalesce(_round_long(fast[0], fast[1], places, half_even), exact)
+        # Test the denominator in 64 bits when it fits, so rows avoid the decimal cast.
+        nonzero = F.when(fast[1].isNotNull(), fast[1] != 0).otherwise(_whole(den) != 0)
     result = value.cast("bigint") if places == 0 else value.cast("double") / float(10**places)
-    return F.when(_whole(den) != 0, result)
+    return F.when(nonzero, result)
 
 
 def change_ratio(new: Column, old: Column, factor: int, places: int) -> Column:
