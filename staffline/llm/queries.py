@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import packing, token_files, warc
+from staffline.llm import mixing, packing, simhash, token_files, warc
 from staffline.llm.shared import shared_folder
 from staffline.llm.tokens import tokenizer_file
 
@@ -38,3 +38,17 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's tokens into Huffman-coded files and locate them there."""
     return token_files.token_index(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of near duplicates that it belongs to."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, radius=3)
+    hexadecimal = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", hexadecimal.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix with weights 1, 2, 3 by source takes."""
+    placed = mixing.plan_mix(_table(spark, folder, "documents"), weights=[1, 2, 3], most_copies=3)
+    taken = F.col("size") * F.size("shards")
+    return placed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), "source", "shards")
