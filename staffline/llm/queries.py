@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import mixing, packing, simhash, token_files, warc
+from staffline.llm import forest, kdtree, mixing, packing, simhash, token_files, warc
 from staffline.llm.shared import shared_folder
 from staffline.llm.tokens import tokenizer_file
 
@@ -52,3 +52,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     placed = mixing.plan_mix(_table(spark, folder, "documents"), weights=[1, 2, 3], most_copies=3)
     taken = F.col("size") * F.size("shards")
     return placed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), "source", "shards")
+
+
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector, in whole 1024ths of a component."""
+    whole = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")).cast("double"))
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.when(finite, whole).alias("whole"))
+    found = kdtree.exact_top_k(vectors, F.col("id") % 100 == 0, 10, vector=F.col("whole"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def near_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty near vectors by inner product for every twentieth vector, from the prefix forest."""
+    found = forest.nearest(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0, 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
