@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import forest, kdtree, mixing, packing, simhash, token_files, warc
+from staffline.llm import forest, kdtree, mixing, packing, phrases, privacy, simhash, token_files, toxicity, warc
 from staffline.llm.shared import shared_folder
 from staffline.llm.tokens import tokenizer_file
 
@@ -67,3 +67,30 @@ def near_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty near vectors by inner product for every twentieth vector, from the prefix forest."""
     found = forest.nearest(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0, 20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labelled = docs.where(~held_out).join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    model = toxicity.fit(docs, labelled.select(F.col("doc_id").alias("name"), "text", "toxic"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("found"))
+    score = F.col("found.score")
+    return scored.select("doc_id", "held_out", score.alias("score"), F.when(score >= 0.3, 1).otherwise(0).alias("predicted"), "found.evidence")
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data or words that give it away."""
+    found = privacy.find_private(_table(spark, folder, "documents").select("doc_id", "text"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *counts[:4], F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"), counts[4])
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages of 35 words that occur elsewhere too."""
+    kept = phrases.remove_repeated(_table(spark, folder, "documents").select("doc_id", "text"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
