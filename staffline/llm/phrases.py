@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffline.llm.shared import checkpointed, discard, stored
 from staffline.llm.words import slices, split_words, starts_of
 
 PHRASE = 8
@@ -41,10 +42,10 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return runs
 
 
-def anchors_of(counts: np.ndarray, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, place and phrase hash of the anchors of all windows."""
+def anchors_of(counts: np.ndarray, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place and phrase hash of anchors for all windows, and whether the phrase is close by again."""
     if len(hashes) < window:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, bool))
     phrases = run_hashes(hashes, PHRASE)
     span = window - PHRASE + 1
     least, reach = phrases, 1
@@ -55,17 +56,22 @@ def anchors_of(counts: np.ndarray, hashes: np.ndarray, window: int) -> tuple[np.
     owner = np.repeat(np.arange(len(counts)), counts)
     first = np.arange(len(least))
     first = first[first + window <= starts[1:][owner[: len(least)]]]
-    # the first place in each window that has the smallest phrase
     order = np.lexsort((np.arange(len(phrases)), phrases))
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    group = np.concatenate(([0], np.cumsum(np.diff(phrases[order]) != 0))) if len(order) else order
-    firsts = np.flatnonzero(np.diff(group, prepend=-1))
-    place = np.searchsorted(phrases[order][firsts], least[first])
+    group = np.concatenate(([0], np.cumsum(np.diff(phrases[order]) != 0)))
     size = len(phrases) + 1
-    found = order[np.searchsorted(group * size + order, place * size + first)]
+    known = group * size + order
+    kind = np.searchsorted(phrases[order][np.flatnonzero(np.diff(group, prepend=-1))], least[first]) * size
+    # any place of the smallest phrase will do; text that repeats itself has many, so windows that
+    # share a multiple of the span take the same one where they can
+    shared = np.searchsorted(known, kind + -(-first // span) * span)
+    place = order[np.minimum(shared, len(order) - 1)]
+    usable = (shared < len(order)) & (known[np.minimum(shared, len(order) - 1)] < kind + first + span)
+    found = np.where(usable, place, order[np.searchsorted(known, kind + first)])
     found = np.unique(found)
-    return owner[found], found - starts[owner[found]], phrases[found]
+    again = np.zeros(len(phrases) + 1, bool)
+    close = (np.diff(group) == 0) & (np.diff(order) < window)
+    again[order[:-1][close]] = again[order[1:][close]] = True
+    return owner[found], found - starts[owner[found]], phrases[found], again[found]
 
 
 def _repeats(groups: np.ndarray, windows: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -114,27 +120,32 @@ def locate(anchor: np.ndarray, text: np.ndarray, start: np.ndarray, around: pa.A
     return text[spans[:, 0]], start[spans[:, 0]] + spans[:, 1], start[spans[:, 0]] + spans[:, 2]
 
 
-def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+def repeated_spans(rows: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """``text_id`` and ``spans`` (first word, end) of the passages in different texts, or twice in one.
 
-    ``texts`` has rows (text_id, text, is_first); of equal texts one row is the first.
+    ``texts`` are (text_id, text, key); ``rows`` are the same, dealt out by ``text_id``. Equal texts
+    count as one here.
     """
 
     def anchored(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 counts, words = split_words(part.column("text"))
-                owner, place, phrase = anchors_of(counts, word_hashes(words), window)
-                yield pa.RecordBatch.from_arrays([part.column("text_id").take(pa.array(owner)), pa.array(place, pa.int32()), pa.array(phrase.view(np.int64))], ["text_id", "place", "anchor"])
+                owner, place, phrase, again = anchors_of(counts, word_hashes(words), window)
+                yield pa.RecordBatch.from_arrays([part.column("text_id").take(pa.array(owner)), pa.array(place, pa.int32()), pa.array(phrase.view(np.int64)), pa.array(again)], ["text_id", "place", "anchor", "again"])
 
-    anchors = texts.select("text_id", "text").mapInArrow(anchored, "text_id long, place int, anchor long").repartition("anchor")
-    where = F.struct("text_id", "place")
-    recurring = anchors.groupBy("anchor").agg(F.min(where).alias("one"), F.max(where).alias("other")).where("one != other")
+    anchors, scratch = stored(texts.select("text_id", "text").mapInArrow(anchored, "text_id long, place int, anchor long, again boolean"), "anchors")
+    # a phrase recurs if two of its places differ; one mixed number for each place keeps this a hash aggregate
+    place = F.xxhash64("text_id", "place")
+    recurring = anchors.groupBy("anchor").agg(F.min(place).alias("one"), F.max(place).alias("other"), F.max("again").alias("again")).where("one != other or again")
     places = anchors.join(recurring.select("anchor"), "anchor", "left_semi").groupBy("text_id").agg(F.collect_set("place").alias("places"))
+    numbers = texts.groupBy("text_id").agg(F.min("key").alias("least"))
+    places = checkpointed(places.join(numbers, "text_id"))
+    discard(rows.sparkSession, scratch)
 
     def surroundings(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch.filter(batch.column("places").is_valid()), "text"):
                 counts, words = split_words(part.column("text"))
                 lists = part.column("places")
                 place = lists.flatten().to_numpy().astype(np.int64)
@@ -148,7 +159,8 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
                 around = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(starts_of(size)), taken), pa.scalar(" ", pa.large_string()))
                 yield pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), part.column("text_id").take(pa.array(row)), pa.array(first, pa.int32()), around.cast(pa.string())], ["anchor", "text_id", "start", "around"])
 
-    joined = texts.where("is_first").join(places, "text_id").select("text_id", "text", "places")
+    # of equal texts one row gives the surroundings; a filter would change how the join deals the texts out
+    joined = rows.join(places, "text_id").select("text_id", "text", F.when(F.col("key").eqNullSafe(F.col("least")), F.col("places")).alias("places"))
     around = joined.mapInArrow(surroundings, "anchor long, text_id long, start int, around string")
 
     def located(batches):
@@ -204,10 +216,11 @@ def remove_repeated(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     repeated rows count as copies of each other; null keys are kept. Other columns are not read.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.withColumn("text_id", F.xxhash64("text"))
-    numbers = rows.groupBy("text_id").agg(F.min("key").alias("least"), F.count("*").alias("rows"))
-    texts = rows.join(numbers, "text_id").withColumn("is_first", F.col("key").eqNullSafe(F.col("least")))
-    spans = repeated_spans(texts, window)
+    texts = rows.withColumn("text_id", F.xxhash64("text"))
+    copies = checkpointed(texts.groupBy("text_id").agg(F.count("*").alias("rows")).where("rows > 1"))
+    rows = texts.repartition("text_id")
+    spans = repeated_spans(rows, texts, window)
     removed = F.arrow_udf(_without, "struct<n_words: long, n_removed: long, kept: string>")
-    found = texts.join(spans, "text_id", "left").select("key", removed("text", F.col("rows") > 1, "spans", F.lit(window)).alias("found"))
+    found = rows.join(spans.join(copies, "text_id", "full"), "text_id", "left")
+    found = found.select("key", removed("text", F.col("rows").isNotNull(), "spans", F.lit(window)).alias("found"))
     return found.select(F.col("key").alias(key), "found.*")
