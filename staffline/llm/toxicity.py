@@ -165,7 +165,7 @@ def fit(docs: DataFrame, labelled: DataFrame, *, text: str = "text", most_exampl
 
     def counted(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 owner, term, _, names = count_terms(part.column("text"))
                 marked = part.column("toxic").to_numpy(zero_copy_only=False)[owner] != 0
                 a, b = np.bincount(term[marked], minlength=len(names)), np.bincount(term[~marked], minlength=len(names))
