@@ -74,13 +74,13 @@ def _cut(capacity: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return owner, piece, start, np.where(piece == 0, head[owner], capacity)
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, *, key: str = "doc_id", text: str = "text", with_ids: bool = True) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, *, key: str = "doc_id", text: str = "text", with_ids: bool = True, remember: int = 2_000_000) -> DataFrame:
     """Cut documents into pieces of at most ``capacity`` token ids and place them in sequences.
 
     Returns the key, ``piece``, ``start``, ``length``, ``ids_crc32``, ``ids`` (unless ``with_ids`` is
     off), ``sequence_id`` and ``offset``. Every input row is packed: a null or empty text is its end
     id alone, repeated rows are packed each, a null key stays null. An empty table gives no rows;
-    other columns are not read.
+    other columns are not read. Workers keep the ids of ``remember`` word forms, which costs memory.
     """
     fields = PIECES.format(key=f"`{key}` {docs.schema[key].dataType.simpleString()}")
 
@@ -88,7 +88,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, *,
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                counts, ids = with_end(*encoder(tokenizer).encode(part.column("text")), end_id)
+                counts, ids = with_end(*encoder(tokenizer, remember).encode(part.column("text")), end_id)
                 owner, piece, start, length = _cut(capacity, counts)
                 at = starts_of(length)
                 ids = ids.astype("<u4")

@@ -100,10 +100,10 @@ class TextEncoder:
         self.pool = np.concatenate([self.pool, ids])
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
-    """One encoder for each worker process and tokenizer."""
-    return TextEncoder(path)
+@lru_cache(maxsize=1)
+def encoder(path: str, remember: int = 2_000_000) -> TextEncoder:
+    """One encoder for each worker process."""
+    return TextEncoder(path, remember)
 
 
 def with_end(counts: np.ndarray, ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

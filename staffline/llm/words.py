@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,14 +32,22 @@ def starts_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = 4 << 20):
     """Cut a batch into runs of rows of about ``most`` bytes of text; one longer text stays whole.
 
-    Between runs, memory that Arrow holds in reserve goes back, as several workers share a machine.
+    Memory held in reserve goes back after each run, as several workers share a machine.
     """
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // most
     cuts = np.flatnonzero(np.diff(part, prepend=-1)).tolist() + [len(part)]
     for start, end in zip(cuts, cuts[1:]):
         yield batch.slice(start, end - start)
-        pa.default_memory_pool().release_unused()
+        release_memory()
