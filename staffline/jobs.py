@@ -418,8 +418,8 @@ def entity_history(
 
 
 def unique_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Violations of the seven unique keys after the date repair."""
-    return audits.unique_key_audit(load_repaired(spark, source_dir))
+    """Violations of the seven unique keys after the date repair, kept as a table beside the store."""
+    return warehouse.store_unique_key_audit(spark, source_dir)
 
 
 def current_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -99,13 +99,24 @@ def rebuild_repaired_store(
     folder = new_run_folder(store_root(spark, root), namespace)
     rebuild_namespace(spark, namespace)
     _write_tables(spark, repaired, namespace, folder, _buckets(spark, buckets))
-    audit = unique_key_audit(stored_tables(spark, namespace))
-    audit.write.mode("overwrite").format("parquet").option("path", f"{folder}/unique_key_audit").saveAsTable(
-        f"`{namespace}`.`unique_key_audit`"
-    )
+    _write_audit(unique_key_audit(stored_tables(spark, namespace)), namespace, folder)
     return _row_counts(spark, namespace, TABLE_NAMES, "table_name")
 
 
+def _write_audit(audit: DataFrame, namespace: str, folder: str) -> None:
+    materialize_table(audit, f"`{namespace}`.`unique_key_audit`", f"{folder}/unique_key_audit")
+
+
+def store_unique_key_audit(
+    spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None
+) -> DataFrame:
+    """Audit the repaired raw tables, keep the result as a table beside the store and return it."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    folder = new_run_folder(store_root(spark, root), namespace)
+    _write_audit(unique_key_audit(repair_tables(read_raw_tables(spark, source_dir))), namespace, folder)
+    return spark.table(f"`{namespace}`.`unique_key_audit`")
+
+
 def history_layout_by_key(
     spark: SparkSession,
     source_dir: str,

@@ -48,8 +48,12 @@ def materialize_table(
     With ``bucket_by`` the rows are hashed into ``buckets`` files per partition
     on that key (and sorted by ``sort_by``), so later joins and aggregations on
     the key can skip the shuffle; ``partition_by`` adds directory partitions for
-    partition pruning.
+    partition pruning. Rows are dealt out by bucket first, so that the number of
+    files follows the buckets; adaptive execution splits a bucket that a heavy
+    key makes much larger than the others.
     """
+    if bucket_by:
+        df = df.hint("rebalance", buckets or 8, *bucket_by)
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -24,6 +24,28 @@ def test_published_views_match_their_queries(spark, data_root):
     assert len(counts) == 10
     assert counts["current_employee_snapshot"] == spark.table("current_employee_snapshot").count()
     assert counts["employee_deep_dive"] <= counts["historic_employee_records"]
+    from staffline import jobs
+
+    rows = lambda df: sorted(map(str, df.collect()))
+    for name in ("company_level_dashboard", "current_employee_snapshot"):
+        assert rows(spark.table(name)) == rows(getattr(jobs, name)(spark, source))
+
+
+def test_files_follow_the_buckets(spark, tmp_path):
+    from staffline.sources.store import materialize_table
+
+    table = spark.range(0, 20_000, 1, 16).withColumnRenamed("id", "employee_id")
+    materialize_table(table, "files_test", str(tmp_path / "files"), ["employee_id"], 4)
+    assert len(list((tmp_path / "files").glob("part-*"))) == 4
+    assert spark.table("files_test").count() == 20_000
+
+
+def test_audit_alone_leaves_its_table(spark, data_root):
+    from staffline import jobs
+    from staffline.plans.warehouse import DEFAULT_NAMESPACE
+
+    returned = jobs.unique_key_audit(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert returned and returned == spark.table(f"{DEFAULT_NAMESPACE}.unique_key_audit").collect()
 
 
 def test_history_layout_keeps_every_row(spark, data_root):
