@@ -36,7 +36,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, *, key: str =
     def encoded(batches):
         kind = "<u2" if encoder(tokenizer).vocabulary_size() <= 1 << 16 else "<u4"
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 8 << 20):
                 counts, ids = with_end(*encoder(tokenizer).encode(part.column("text")), end_id)
                 ids = ids.astype(kind)
                 at = starts_of(counts) * ids.itemsize
