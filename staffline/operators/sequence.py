@@ -7,22 +7,22 @@ checked with :func:`~staffline.operators.skew.hot_keys`:
 * Without hot keys this is exactly that plain window.
 * Rows of hot keys are windowed per ``(key, split)`` instead, where ``split``
   is the leading order column (a date), so a hot key is spread over as many
-  tasks as it has distinct dates.  The last row of every such group forms a
-  summary (one row per hot key and date, so bounded by the calendar, not by
-  the row count); a per-key window over it gives each group the last row of
-  the group before it and the row counts before and after it.  The summary is
-  joined back on the partitioning the window already produced, so only the
-  summary moves, and the first row of each group takes its previous values
-  from it.
+  tasks as it has distinct dates.  A summary of the hot keys' rows alone (one
+  row per hot key and date, so bounded by the calendar, not by the row count)
+  gives each date the last row of the date before it and the row counts before
+  and after it.  It is joined back on the partitioning the window already
+  produced, so only the summary moves.
 
-Either way the result equals ``lag``/``row_number`` over the whole key.
+Either way the result equals ``lag``/``row_number`` over the whole key.  Windows
+run from the last row backwards, so a filter on the first positions from the
+end lets Spark drop the other rows before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.operators.skew import MIN_HOT_ROWS, HotKeys, hot_keys
@@ -31,7 +31,7 @@ from staffline.operators.skew import MIN_HOT_ROWS, HotKeys, hot_keys
 def ordered_neighbors(
     df: DataFrame,
     key: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     carry: Sequence[str],
     previous_prefix: str = "previous_",
     position: str | None = None,
@@ -41,74 +41,57 @@ def ordered_neighbors(
 ) -> DataFrame:
     """Add ``previous_<c>`` for each column in ``carry`` and optional 1-based positions.
 
-    ``order`` must order a key's rows totally (ties make ``lag`` arbitrary); its
-    first element must be a plain, non-NULL column name, used to split hot keys.
-    ``position`` counts from the first row, ``position_from_end`` from the last.
-    ``hot`` passes hot keys found earlier (for example on a cheaper source
-    table); otherwise they are counted on ``df``.
+    ``key`` names one column.  ``order`` must order a key's rows totally (ties
+    make ``lag`` arbitrary); its first column must not be NULL, as it splits hot
+    keys.  ``position`` counts from the first row, ``position_from_end`` from the
+    last.  ``hot`` passes hot keys found earlier (for example on a cheaper
+    source table); otherwise they are counted on ``df``.
     """
+    (name,) = key
     split = order[0]
-    if not isinstance(split, str):
-        raise ValueError("the first order column must be a column name")
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    keys = list(key)
-
-    found = hot if hot is not None else hot_keys(df, keys, min_hot_rows)
+    backwards = [F.col(c).desc() for c in order]
+    found = hot if hot is not None else hot_keys(df, key, min_hot_rows)
     if found.table is None:
-        whole_key = Window.partitionBy(*keys).orderBy(*order_cols)
-        added = {f"{previous_prefix}{c}": F.lag(c).over(whole_key) for c in carry}
+        latest_first = Window.partitionBy(name).orderBy(*backwards)
+        added = {f"{previous_prefix}{c}": F.lead(c).over(latest_first) for c in carry}
         if position:
-            added[position] = F.row_number().over(whole_key).cast("bigint")
+            added[position] = F.row_number().over(Window.partitionBy(name).orderBy(*order)).cast("bigint")
         if position_from_end:
-            everything = whole_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            added[position_from_end] = (
-                F.count(F.lit(1)).over(everything) - F.row_number().over(whole_key) + 1
-            ).cast("bigint")
+            added[position_from_end] = F.row_number().over(latest_first).cast("bigint")
         return df.withColumns(added)
 
-    # Hot keys split by date; other keys keep one group (a constant split value).
-    flagged = df.join(found.table.select(*keys, F.lit(True).alias("_hot")), keys, "left")
-    group_value = F.when(F.col("_hot"), F.col(split).cast("string")).otherwise(F.lit(""))
-    flagged = flagged.withColumn("_grp", group_value)
-
-    group = Window.partitionBy(*keys, "_grp")
-    in_group = group.orderBy(*order_cols)
-    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = flagged.select(
-        "*",
-        F.row_number().over(in_group).alias("_rn"),
-        F.count(F.lit(1)).over(whole_group).alias("_n"),
-        *[F.lag(c).over(in_group).alias(f"_lag_{c}") for c in carry],
+    # Hot keys are grouped by date; every other key keeps one group (NULL).
+    grouped = df.withColumn("_group", F.when(found.holds(name), F.col(split)))
+    group = Window.partitionBy(name, "_group")
+    latest_first = group.orderBy(*backwards)
+    local = grouped.withColumns(
+        {"_from_end": F.row_number().over(latest_first)}
+        | ({"_from_start": F.row_number().over(group.orderBy(*order))} if position else {})
+        | {f"_lead_{c}": F.lead(c).over(latest_first) for c in carry}
     )
 
-    per_key = Window.partitionBy(*keys).orderBy(split)
-    summary = local.where(F.col("_hot") & (F.col("_rn") == F.col("_n"))).select(
-        *keys,
-        "_grp",
-        *[F.lag(c).over(per_key).alias(f"_prev_{c}") for c in carry],
-        F.coalesce(F.sum("_n").over(per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-            "_before"
-        ),
-        F.coalesce(F.sum("_n").over(per_key.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias(
-            "_after"
-        ),
+    dates = df.where(found.holds(name)).groupBy(name, F.col(split).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")
+    )
+    by_date = Window.partitionBy(name).orderBy("_group")
+    rows_in = lambda start, end: F.coalesce(F.sum("_rows").over(by_date.rowsBetween(start, end)), F.lit(0))
+    summary = dates.select(
+        name,
+        "_group",
+        "_rows",
+        F.lag("_last").over(by_date).alias("_previous"),
+        rows_in(Window.unboundedPreceding, -1).alias("_before"),
+        rows_in(1, Window.unboundedFollowing).alias("_after"),
     )
-    # ``local`` is already hash-partitioned on (key, group) by the window, so
-    # this join only moves the summary.
-    joined = local.join(summary, [*keys, "_grp"], "left")
-    before = F.coalesce(F.col("_before"), F.lit(0))
-    after = F.coalesce(F.col("_after"), F.lit(0))
-    first_in_group = F.col("_rn") == 1
+    joined = local.join(summary, [name, "_group"], "left")
+    first_of_date = F.col("_from_end") == F.col("_rows")
     added = {
-        f"{previous_prefix}{c}": F.when(first_in_group & F.col("_hot").isNotNull(), F.col(f"_prev_{c}")).otherwise(
-            F.col(f"_lag_{c}")
-        )
+        f"{previous_prefix}{c}": F.when(first_of_date, F.col("_previous")[c]).otherwise(F.col(f"_lead_{c}"))
         for c in carry
     }
     if position:
-        added[position] = (before + F.col("_rn")).cast("bigint")
+        added[position] = (F.coalesce("_before", F.lit(0)) + F.col("_from_start")).cast("bigint")
     if position_from_end:
-        added[position_from_end] = (after + F.col("_n") - F.col("_rn") + 1).cast("bigint")
-    helper = ["_hot", "_grp", "_rn", "_n", "_before", "_after"]
-    helper += [f"_lag_{c}" for c in carry] + [f"_prev_{c}" for c in carry]
-    return joined.withColumns(added).drop(*helper)
+        added[position_from_end] = (F.coalesce("_after", F.lit(0)) + F.col("_from_end")).cast("bigint")
+    helpers = [c for c in joined.columns if c not in df.columns]
+    return joined.withColumns(added).drop(*helpers)

@@ -4,8 +4,7 @@ A key is hot when it has more rows than ``max(min_rows, total_rows /
 partitions)``, where ``partitions`` is ``spark.sql.shuffle.partitions``: such a
 key alone would make its task larger than an even share of the shuffle.  The
 per-key counts are a map-side combined aggregation, and only the hot keys
-(at most ``partitions`` of them by construction) enter the query plan, as a
-broadcast table.
+(at most ``partitions`` of them by construction) leave the executors.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys with fewer rows than this are never split, whatever the table size.
@@ -23,30 +22,35 @@ MIN_HOT_ROWS = 50_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hot keys (``table`` with the key columns and ``_rows``, or None) and the threshold used."""
+    """Hot keys (``table`` with the key column and ``_rows``, or None) and the threshold used."""
 
     table: DataFrame | None
     threshold: int
+    values: tuple = ()
+
+    def holds(self, key: str) -> Column:
+        """Whether a row's key is hot.  As a list of values, a filter on it reaches the scan."""
+        return F.col(key).isin(*self.values)
 
 
 def hot_keys(df: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> HotKeys:
-    """Hot keys of ``df`` with their row counts (``_rows``), and the threshold used.
+    """Hot values of the one column in ``key``, with their row counts, and the threshold used.
 
-    The table is None when no key is hot.  Otherwise it is persisted and
-    marked for broadcast; it has at most ``partitions`` rows because each hot
-    key holds more than ``1 / partitions`` of all rows.  Counting a superset
-    of the rows (for example before de-duplication) is fine: hot keys only
-    steer how work is partitioned, never what is computed.
+    The table is None when no key is hot.  Otherwise it is a local table marked
+    for broadcast; it has at most ``partitions`` rows because each hot key holds
+    more than ``1 / partitions`` of all rows.  Counting a superset of the rows
+    (for example before de-duplication) is fine: hot keys only steer how work
+    is partitioned, never what is computed.  NULL is never a hot key.
     """
+    (name,) = key
     spark = df.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = df.groupBy(name).agg(F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
     total = counts.agg(F.sum("_rows")).first()[0] or 0
     threshold = max(min_rows, -(-total // partitions))
-    hot = counts.where(F.col("_rows") > threshold).persist(StorageLevel.MEMORY_AND_DISK)
-    found = hot.count()
+    hot = counts.where((F.col("_rows") > threshold) & F.col(name).isNotNull()).collect()
     counts.unpersist()
-    if found == 0:
-        hot.unpersist()
+    if not hot:
         return HotKeys(None, threshold)
-    return HotKeys(F.broadcast(hot), threshold)
+    table = F.broadcast(spark.createDataFrame(hot, counts.schema))
+    return HotKeys(table, threshold, tuple(sorted(row[0] for row in hot)))

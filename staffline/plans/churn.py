@@ -84,13 +84,13 @@ def churn_median_tenure(records: DataFrame) -> DataFrame:
 def churn_average_titles(records: DataFrame) -> DataFrame:
     """Mean number of distinct titles in a leaver's records, 1 place.
 
-    Distinct titles are counted per person with a two-step aggregation
-    (person and title first), so a person with many records is combined
-    map-side; leavers are then kept by a semi-join.
+    The records are read once: per person and title first, which combines a
+    person with many records map-side, then per person, each time keeping
+    whether one of the rows marks a leaver.
     """
-    titles = records.groupBy("employee_id").agg(F.count_distinct("title").alias("_titles"))
-    kept = titles.join(leavers(records).select("employee_id"), "employee_id", "left_semi")
-    agg = kept.agg(F.sum("_titles").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    titles = records.groupBy("employee_id", "title").agg(F.max(is_leaver()).alias("_left"))
+    people = titles.groupBy("employee_id").agg(F.count("title").alias("_titles"), F.max("_left").alias("_left"))
+    agg = people.where("_left").agg(F.sum("_titles").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     return agg.select(round_ratio(F.col("_sum"), F.col("_n"), 1).alias("avg_title"))
 
 
@@ -100,24 +100,22 @@ def churn_last_raise(records: DataFrame) -> DataFrame:
     return raises.agg(F.avg(F.col("salary_amount_change").cast("double")).alias("avg_pay_increase"))
 
 
-def _pay_cut_leavers(records: DataFrame, depth: int) -> DataFrame:
-    cuts = records.where((F.col("event_name") == "Salary Decrease") & (F.col("event_order") <= depth))
-    return leavers(records).select("employee_id").join(cuts.select("employee_id"), "employee_id", "left_semi")
+def _leavers_with_cuts(records: DataFrame, depth: int) -> DataFrame:
+    """One row per leaver; ``_cut`` says whether one of their last ``depth`` events is a pay cut."""
+    recent = records.where(F.col("event_order") <= depth)
+    cut = F.coalesce(F.col("event_name") == "Salary Decrease", F.lit(False))
+    people = recent.groupBy("employee_id").agg(F.max(is_leaver()).alias("_left"), F.max(cut).alias("_cut"))
+    return people.where("_left")
 
 
 def churn_recent_pay_cut(records: DataFrame, depth: int = 5) -> DataFrame:
     """Leavers with a pay cut among their last ``depth`` events."""
-    return _pay_cut_leavers(records, depth).agg(F.count(F.lit(1)).alias("churn_pay_decrease_count"))
+    return _leavers_with_cuts(records, depth).agg(F.count_if("_cut").alias("churn_pay_decrease_count"))
 
 
 def churn_pay_cut_share(records: DataFrame, depth: int = 5) -> DataFrame:
     """Share (0 to 1) of leavers with a pay cut among their last ``depth`` events."""
-    flagged = leavers(records).select(
-        "employee_id",
-    ).join(
-        _pay_cut_leavers(records, depth).withColumn("_cut", F.lit(1)), "employee_id", "left"
-    )
-    agg = flagged.agg(F.count(F.lit(1)).alias("_n"), F.count("_cut").alias("_cuts"))
+    agg = _leavers_with_cuts(records, depth).agg(F.count(F.lit(1)).alias("_n"), F.count_if("_cut").alias("_cuts"))
     return agg.select(
         F.when(F.col("_n") > 0, F.col("_cuts").cast("double") / F.col("_n")).alias("pay_decrease_share")
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import days_between
@@ -56,16 +56,16 @@ def above_department_average(snapshot: DataFrame, department: str = "Production"
 
     The mean covers every gender.  ``salary > sum / count`` is tested exactly as
     ``salary * count > sum``.  NULL when the department has no one of that gender.
+    Staff are first counted by salary and gender, so the window that adds the
+    mean sees one row per different salary, not one per person.
     """
     rows = snapshot.where(F.col("department") == F.lit(department))
-    mean = rows.groupBy("department").agg(
-        F.sum(F.col("salary").cast("decimal(38,0)")).alias("_sum"), F.count(F.lit(1)).alias("_n")
-    )
-    # One row by construction (a single department value).
-    joined = rows.join(F.broadcast(mean), "department")
-    above = F.col("salary").cast("decimal(38,0)") * F.col("_n") > F.col("_sum")
-    return joined.agg(
-        F.sum(F.when(F.col("gender") == F.lit(gender), F.when(above, 1).otherwise(0))).cast("bigint").alias("total_count")
+    counts = rows.groupBy("department", "salary", "gender").agg(F.count(F.lit(1)).alias("_n"))
+    everyone = Window.partitionBy("department")
+    salary = F.col("salary").cast("decimal(38,0)")
+    above = salary * F.sum("_n").over(everyone) > F.sum(salary * F.col("_n")).over(everyone)
+    return counts.select("gender", F.when(above, F.col("_n")).otherwise(0).alias("_above")).agg(
+        F.sum(F.when(F.col("gender") == F.lit(gender), F.col("_above"))).cast("bigint").alias("total_count")
     )
 
 
@@ -108,13 +108,19 @@ def top_departments_female_count(snapshot: DataFrame, k: int = 5, gender: str =
 
 
 def department_gender_counts(snapshot: DataFrame) -> DataFrame:
-    """Women and men in the department that :func:`top_department_male_salary` picks."""
-    chosen = top_department_male_salary(snapshot).select("department")
-    rows = snapshot.join(F.broadcast(chosen), "department", "left_semi")
-    return rows.agg(
-        F.sum(F.when(F.col("gender") == "F", 1).otherwise(0)).cast("bigint").alias("female_count"),
-        F.sum(F.when(F.col("gender") == "M", 1).otherwise(0)).cast("bigint").alias("male_count"),
+    """Women and men in the department that :func:`top_department_male_salary` picks.
+
+    One aggregate per department holds both counts and the men's mean; the best one is kept.
+    """
+    man = F.col("gender") == "M"
+    by_department = snapshot.groupBy("department").agg(
+        F.count_if(F.col("gender") == "F").alias("female_count"),
+        F.count_if(man).alias("male_count"),
+        F.sum(F.when(man, F.col("salary").cast("decimal(38,0)"))).alias("_sum"),
     )
+    mean = round_ratio(F.col("_sum"), F.col("male_count"))
+    best = by_department.where("male_count > 0").orderBy(mean.desc(), F.col("department").asc_nulls_last()).limit(1)
+    return best.agg(F.sum("female_count").alias("female_count"), F.sum("male_count").alias("male_count"))
 
 
 def male_average_raise(snapshot: DataFrame, gender: str = "M") -> DataFrame:
