@@ -104,7 +104,7 @@ def attach_benchmarks(events: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def _events_with_tenure(hr: HrTables, as_of: datetime.date, min_hot_rows: int) -> DataFrame:
     frames = career_frames(hr).join(
-        previous_salary_latest(hr).withColumnRenamed("amount", "previous_latest_salary"), "employee_id", "left"
+        previous_salary_latest(hr, min_hot_rows).withColumnRenamed("amount", "previous_latest_salary"), "employee_id", "left"
     )
     slices = label_events(timeline_slices(hr, frames=frames, min_hot_rows=min_hot_rows))
     return slices.withColumns(

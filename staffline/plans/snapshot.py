@@ -41,7 +41,7 @@ def previous_salary_current(hr: HrTables, min_hot_rows: int = MIN_HOT_ROWS) -> D
     )
 
 
-def previous_salary_latest(hr: HrTables) -> DataFrame:
+def previous_salary_latest(hr: HrTables, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """For every person, the amount before their latest salary row.
 
     The latest row has the largest to_date, then from_date, then amount; a
@@ -49,7 +49,7 @@ def previous_salary_latest(hr: HrTables) -> DataFrame:
     """
     latest = F.max(F.struct("to_date", "from_date", "amount", "previous_amount"))
     return (
-        salary_with_previous(hr)
+        salary_with_previous(hr, min_hot_rows)
         .groupBy("employee_id")
         .agg(latest.alias("_latest"))
         .select("employee_id", F.col("_latest.previous_amount").alias("amount"))

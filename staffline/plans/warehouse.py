@@ -30,7 +30,7 @@ from staffline.sources.store import (
     materialize_table,
     new_run_folder,
     publish_view,
-    rebuild_namespace,
+    replace_tables,
     store_root,
 )
 
@@ -54,19 +54,27 @@ def _buckets(spark: SparkSession, buckets: int | None) -> int:
 
 def _write_tables(
     spark: SparkSession, tables: dict[str, DataFrame], namespace: str, folder: str, buckets: int
-) -> None:
+) -> dict[str, str]:
+    """Write tables under names of this run only; returns these by final name."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    run = folder.rsplit("-", 1)[-1]
+    written = {name: f"{name}_{run}" for name in tables}
     for name, df in tables.items():
         bucket_by, sort_by, partition_by = LAYOUT[name]
         materialize_table(
-            df, f"`{namespace}`.`{name}`", f"{folder}/{name}", bucket_by, buckets, sort_by, partition_by
+            df, f"`{namespace}`.`{written[name]}`", f"{folder}/{name}", bucket_by, buckets, sort_by, partition_by
         )
+    return written
 
 
-def stored_tables(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> HrTables:
-    """The stored repaired tables, columns in model order."""
+def stored_tables(
+    spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, names: dict[str, str] | None = None
+) -> HrTables:
+    """The stored repaired tables, columns in model order; ``names`` maps tables to other stored names."""
+    names = names or {}
     return HrTables(
         **{
-            name: spark.table(f"`{namespace}`.`{name}`").select(*SCHEMAS[name].fieldNames())
+            name: spark.table(f"`{namespace}`.`{names.get(name, name)}`").select(*SCHEMAS[name].fieldNames())
             for name in TABLE_NAMES
         }
     )
@@ -91,20 +99,21 @@ def rebuild_repaired_store(
 ) -> DataFrame:
     """Rebuild the derived store from the raw tables; returns ``table_name, row_count``.
 
-    Reruns are idempotent: the namespace is dropped and recreated and every
-    run writes a new folder, so nothing of an earlier or interrupted run is
-    visible afterwards.
+    All tables are written to a new folder first and only then take their names
+    in the catalog, so a run that stops while writing leaves the earlier store as
+    it was, and after a complete run no table of an earlier one is left there.
     """
     repaired = repair_tables(read_raw_tables(spark, source_dir)).as_dict()
     folder = new_run_folder(store_root(spark, root), namespace)
-    rebuild_namespace(spark, namespace)
-    _write_tables(spark, repaired, namespace, folder, _buckets(spark, buckets))
-    _write_audit(unique_key_audit(stored_tables(spark, namespace)), namespace, folder)
+    written = _write_tables(spark, repaired, namespace, folder, _buckets(spark, buckets))
+    audit_name = f"unique_key_audit_{folder.rsplit('-', 1)[-1]}"
+    _write_audit(unique_key_audit(stored_tables(spark, namespace, written)), namespace, folder, audit_name)
+    replace_tables(spark, namespace, written | {"unique_key_audit": audit_name})
     return _row_counts(spark, namespace, TABLE_NAMES, "table_name")
 
 
-def _write_audit(audit: DataFrame, namespace: str, folder: str) -> None:
-    materialize_table(audit, f"`{namespace}`.`unique_key_audit`", f"{folder}/unique_key_audit")
+def _write_audit(audit: DataFrame, namespace: str, folder: str, name: str = "unique_key_audit") -> None:
+    materialize_table(audit, f"`{namespace}`.`{name}`", f"{folder}/unique_key_audit")
 
 
 def store_unique_key_audit(
@@ -130,9 +139,8 @@ def history_layout_by_key(
     """
     repaired = repair_tables(read_raw_tables(spark, source_dir)).as_dict()
     folder = new_run_folder(store_root(spark, root), namespace)
-    rebuild_namespace(spark, namespace)
     histories = {name: repaired[name] for name in HISTORY_NAMES}
-    _write_tables(spark, histories, namespace, folder, _buckets(spark, buckets))
+    replace_tables(spark, namespace, _write_tables(spark, histories, namespace, folder, _buckets(spark, buckets)))
     frames = [
         spark.table(f"`{namespace}`.`{name}`")
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("employee_id").alias("employee_count"))

@@ -28,10 +28,16 @@ def new_run_folder(root: str, prefix: str) -> str:
     return f"{root}/{prefix}/run-{uuid.uuid4().hex}"
 
 
-def rebuild_namespace(spark: SparkSession, namespace: str) -> None:
-    """Drop and recreate a catalog namespace so no table of an earlier run is visible."""
-    spark.sql(f"DROP NAMESPACE IF EXISTS `{namespace}` CASCADE")
-    spark.sql(f"CREATE NAMESPACE `{namespace}`")
+def replace_tables(spark: SparkSession, namespace: str, written: dict[str, str]) -> None:
+    """Make ``written`` (final name to the name it was written under) the namespace's only tables.
+
+    Only catalog entries change: all tables are external, so dropping one leaves its files.
+    """
+    for table in spark.catalog.listTables(namespace):
+        if not table.isTemporary and table.name not in written.values():
+            spark.sql(f"DROP TABLE `{namespace}`.`{table.name}`")
+    for name, staged in written.items():
+        spark.sql(f"ALTER TABLE `{namespace}`.`{staged}` RENAME TO `{namespace}`.`{name}`")
 
 
 def materialize_table(

@@ -40,3 +40,13 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(df)
     # The repair's de-duplication folds into the distinct count, so two columns suffice.
     assert "ReadSchema: struct<employee_id:bigint,to_date:date>" in plan
+
+
+@pytest.mark.parametrize("name", ["churn_average_titles", "churn_recent_pay_cut", "churn_pay_cut_share"])
+def test_leaver_questions_build_the_timeline_once(spark, data_root, name):
+    scans = lambda job: _plan(getattr(jobs, job)(spark, os.path.join(data_root, "sf0.001"))).count("FileScan")
+    assert scans(name) == scans("churn_count")
+
+
+def test_latest_event_is_found_before_the_shuffle(spark, data_root):
+    assert "WindowGroupLimit" in _plan(jobs.churn_count(spark, os.path.join(data_root, "sf0.001")))

@@ -9,7 +9,8 @@ import os
 
 import pytest
 
-from staffline.plans import snapshot, timeline
+from staffline.oracle import oracle_queries
+from staffline.plans import records, snapshot, timeline
 from staffline.plans.base import busy_people, load_repaired
 from staffline.plans.snapshot_sql import PREVIOUS_SALARY_CURRENT_SQL
 from staffline.plans.timeline_sql import CHANGE_EVENTS_SQL
@@ -47,3 +48,11 @@ def test_previous_salary_with_hot_paths(many_partitions, data_root):
     _, expected = duckdb_rows(source, PREVIOUS_SALARY_CURRENT_SQL)
     actual = df.collect()
     assert normalize(actual) == normalize(expected), diff(expected, actual)
+
+
+def test_whole_event_history_with_hot_paths(many_partitions, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    df = records.historic_employee_records(load_repaired(many_partitions, source), min_hot_rows=1)
+    _, expected = duckdb_rows(source, oracle_queries()["historic_employee_records"])
+    actual = df.collect()
+    assert normalize(actual) == normalize(expected), diff(expected, actual)

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from staffline.plans import warehouse
 
 
@@ -17,6 +19,26 @@ def test_rebuild_twice_gives_the_same_tables(spark, data_root):
     assert spark.table("store_test.unique_key_audit").count() == 7
 
 
+def test_stopped_rebuild_leaves_the_earlier_store(spark, data_root, monkeypatch):
+    source = os.path.join(data_root, "sf0.001")
+    before = sorted(warehouse.rebuild_repaired_store(spark, source, namespace="stop_test").collect())
+    write, calls = warehouse.materialize_table, []
+
+    def stops_at_the_fourth(*args):
+        calls.append(args)
+        if len(calls) == 4:
+            raise RuntimeError("stopped")
+        write(*args)
+
+    monkeypatch.setattr(warehouse, "materialize_table", stops_at_the_fourth)
+    with pytest.raises(RuntimeError, match="stopped"):
+        warehouse.rebuild_repaired_store(spark, source, namespace="stop_test")
+    monkeypatch.undo()
+    assert sorted((name, spark.table(f"stop_test.{name}").count()) for name, _ in before) == before
+    warehouse.rebuild_repaired_store(spark, source, namespace="stop_test")
+    assert len([t for t in spark.catalog.listTables("stop_test") if not t.isTemporary]) == 7
+
+
 def test_published_views_match_their_queries(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     warehouse.rebuild_repaired_store(spark, source, namespace="views_test")
