@@ -1,7 +1,8 @@
 """Ready-to-run jobs: one function per query, each taking ``(spark, source_dir)``.
 
 ``source_dir`` holds the six raw tables as ``<name>.parquet``.  Each job reads
-and repairs them lazily and returns a DataFrame; nothing is collected.  Jobs
+and repairs them and returns a DataFrame.  Jobs over pay histories first run a
+few small Spark jobs, which count rows per person and check table sizes.  Jobs
 that write (the store jobs) write below the session's warehouse folder.
 The as-of day for age and tenure is :data:`staffline.model.DEFAULT_AS_OF`.
 """

@@ -1,7 +1,7 @@
 """Jobs that write and publish the derived store.
 
 * :func:`rebuild_repaired_store` repairs the six raw tables, stores them in a
-  fresh folder as external tables of a recreated namespace (histories bucketed
+  fresh folder as external tables that replace earlier ones (histories bucketed
   by ``employee_id``, department histories also partitioned by
   ``department_id``), and stores the unique-key audit beside them.
 * :func:`history_layout_by_key` writes only the four repaired histories in that
