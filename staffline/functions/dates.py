@@ -18,9 +18,9 @@ def _date(value: DateLike) -> Column:
     return F.to_date(F.lit(value))
 
 
-def shift_years(col: Column, years: int) -> Column:
+def shift_years(col: Column, years: int | Column) -> Column:
     """Move a date by whole calendar years; 29 February lands on 28 February when needed."""
-    return F.add_months(col, 12 * years)
+    return F.add_months(col, years * 12)
 
 
 def calendar_year_diff(as_of: DateLike, start: Column) -> Column:

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from staffline.model import DEFAULT_AS_OF
 from staffline.operators import profiling
 from staffline.operators.repair import repair_entity_dates, repair_period_dates
-from staffline.plans import audits, churn, current_questions as cq, dashboards as dash, management as mgmt, movement
-from staffline.plans import payroll
+from staffline.plans import audits, churn, current_questions as cq, dashboards as dash, equity, integrity, lookup
+from staffline.plans import management as mgmt, movement, payroll, retention
 from staffline.plans import records as rec
 from staffline.plans import reports, snapshot as snap, timeline, warehouse
 from staffline.plans.base import load_repaired
 from staffline.sources.raw import read_table
+from staffline.sources.store import cut_lineage
 
 AS_OF = DEFAULT_AS_OF
 
@@ -132,6 +133,21 @@ def average_raise_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     return dash.average_raise_amount(_detail(spark, source_dir))
 
 
+def raise_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current employees of each department by band of latest raise percentage."""
+    return dash.raise_distribution(_detail(spark, source_dir))
+
+
+def pay_equity_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current salary beside what department, title and tenure predict.
+
+    The mean pay ratio of each department and gender is kept as the table ``pay_ratio_by_gender``.
+    """
+    review = equity.pay_equity_review(cut_lineage(_snapshot(spark, source_dir)))
+    warehouse.keep_beside_store(equity.pay_ratio_by_gender(review), "pay_ratio_by_gender", warehouse.REPORTS_NAMESPACE)
+    return review
+
+
 # --- timeline and event history ----------------------------------------------
 
 
@@ -370,6 +386,26 @@ def manager_span_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return payroll.manager_span_history(load_repaired(spark, source_dir), AS_OF)
 
 
+def headcount_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly headcount of each department with hires, transfers, exits and turnover."""
+    return movement.headcount_movement(load_repaired(spark, source_dir), AS_OF)
+
+
+def hire_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each year's hires still employed after one, two and more years."""
+    return retention.hire_cohort_retention(load_repaired(spark, source_dir), AS_OF)
+
+
+def employee_lookup_report(
+    spark: SparkSession, source_dir: str, employee_name: str | None = None, employee_id: int | None = None
+) -> DataFrame:
+    """The whole page of everyone with a name, or of one id; by default namesakes of person 5000010008."""
+    hr = load_repaired(spark, source_dir)
+    if employee_name is None and employee_id is None:
+        employee_name = lookup.name_of(hr, 5000010008) or ""
+    return lookup.employee_lookup_report(hr, employee_name, employee_id, AS_OF)
+
+
 # --- profiling, audits and the store -----------------------------------------
 
 
@@ -441,6 +477,14 @@ def past_period_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.past_period_lengths(load_repaired(spark, source_dir))
 
 
+def history_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and owners that break each rule of the histories; the rows are kept as ``history_quarantine``."""
+    found = integrity.offending_rows(load_repaired(spark, source_dir))
+    return integrity.integrity_summary(
+        warehouse.keep_beside_store(found, "history_quarantine", warehouse.REPORTS_NAMESPACE)
+    )
+
+
 def rebuild_repaired_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the derived store and report the rows of each stored table."""
     return warehouse.rebuild_repaired_store(spark, source_dir)
@@ -455,3 +499,11 @@ def publish_analytics_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the store from ``source_dir`` and publish the ten analytic views over it."""
     warehouse.rebuild_repaired_store(spark, source_dir)
     return warehouse.publish_analytics_views(spark)
+
+
+def stored_analytics_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the ten analytic views for all sessions; returns their data dictionary, read from another one."""
+    warehouse.rebuild_repaired_store(spark, source_dir)
+    warehouse.store_analytics_views(spark)
+    dictionary = warehouse.stored_view(spark.newSession(), "data_dictionary")
+    return spark.createDataFrame(dictionary.collect(), dictionary.schema)

@@ -12,9 +12,12 @@ from staffline.plans import (
     churn_sql,
     current_questions_sql,
     dashboards_sql,
+    integrity_sql,
+    lookup_sql,
     management_sql,
     movement_sql,
     payroll_sql,
+    retention_sql,
     snapshot_sql,
     timeline_sql,
 )
@@ -29,6 +32,9 @@ _MODULES = (
     movement_sql,
     payroll_sql,
     audits_sql,
+    integrity_sql,
+    retention_sql,
+    lookup_sql,
 )
 
 

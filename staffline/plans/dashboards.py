@@ -6,7 +6,7 @@ Every function takes the snapshot (``current_employee_snapshot`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.numbers import round_ratio
@@ -117,3 +117,16 @@ def average_raise_amount(detail: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("_raise").cast("decimal(38,0)")).alias("_sum"), F.count(F.lit(1)).alias("_n"))
         .select("level", "group_name", "gender", round_ratio(F.col("_sum"), F.col("_n")).alias("avg_salary_amount_change"))
     )
+
+
+def raise_distribution(snapshot: DataFrame) -> DataFrame:
+    """How many current employees of each department fall in each band of latest raise percentage.
+
+    A band is one percentage point wide and named by its lower end: 2.00 to 2.99 is 2, -0.50 is -1.
+    People without an earlier salary form the band NULL.  ``employee_percentage`` is the band's
+    share of the department.
+    """
+    band = F.floor("salary_percentage_change").cast("bigint")
+    bands = snapshot.groupBy("department", band.alias("raise_band")).agg(F.count("*").alias("employee_count"))
+    everyone = F.sum("employee_count").over(Window.partitionBy("department"))
+    return bands.withColumn("employee_percentage", 100 * F.col("employee_count") / everyone)

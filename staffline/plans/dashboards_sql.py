@@ -62,3 +62,11 @@ SELECT 'department', department, gender, {half_up('sum(raise)', 'count(*)')} FRO
 UNION ALL
 SELECT 'title', title, gender, {half_up('sum(raise)', 'count(*)')} FROM raises GROUP BY title, gender""",
 )
+
+RAISE_DISTRIBUTION_SQL = with_ctes(
+    SNAPSHOT_CTES,
+    "SELECT department, CAST(floor(salary_percentage_change) AS BIGINT) AS raise_band, "
+    "CAST(count(*) AS BIGINT) AS employee_count, "
+    "100.0 * count(*) / sum(count(*)) OVER (PARTITION BY department) AS employee_percentage "
+    "FROM snapshot GROUP BY department, raise_band",
+)

@@ -140,10 +140,16 @@ def benchmark_comparison(
 
 
 def historic_employee_records(
-    hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF, min_hot_rows: int = MIN_HOT_ROWS
+    hr: HrTables,
+    as_of: datetime.date = DEFAULT_AS_OF,
+    min_hot_rows: int = MIN_HOT_ROWS,
+    staff: HrTables | None = None,
 ) -> DataFrame:
     """Full event history of every person, leavers included.
 
+    Peers are the current staff in ``staff``, or in ``hr`` without it; pass it when ``hr`` holds
+    some people only.
+
     ``event_order`` and the previous values are set over all slices before the
     benchmark joins drop slices without peers, so a person may lack event 1.
     The latest raise is measured against the salary before the person's latest
@@ -158,7 +164,7 @@ def historic_employee_records(
             "latest_salary_percentage_change": F.when(latest, percent_change(F.col("salary"), base)),
         }
     )
-    return _with_peers(events, hr, as_of).select(*RECORD_COLUMNS)
+    return _with_peers(events, staff or hr, as_of).select(*RECORD_COLUMNS)
 
 
 def employee_deep_dive(records: DataFrame, depth: int = 5) -> DataFrame:

@@ -1,13 +1,15 @@
 """Jobs that write and publish the derived store.
 
-* :func:`rebuild_repaired_store` repairs the six raw tables, stores them in a
-  fresh folder as external tables that replace earlier ones (histories bucketed
-  by ``employee_id``, department histories also partitioned by
-  ``department_id``), and stores the unique-key audit beside them.
+* :func:`rebuild_repaired_store` repairs the six raw tables and makes them the
+  whole store (histories bucketed by ``employee_id``, department histories also
+  partitioned by ``department_id``), with the unique-key audit beside them.
+* :func:`load_new_export` brings that store up to a newer export and reports
+  what changed.
 * :func:`history_layout_by_key` writes only the four repaired histories in that
   layout.
 * :func:`publish_analytics_views` registers the ten analytic views over a stored
-  store, in dependency order, replacing all of them together.
+  store, in dependency order, replacing all of them together;
+  :func:`store_analytics_views` keeps them as tables that other sessions read.
 """
 
 from __future__ import annotations
@@ -26,21 +28,28 @@ from staffline.plans.records import employee_deep_dive, historic_employee_record
 from staffline.plans.snapshot import current_employee_snapshot
 from staffline.sources.raw import read_raw_tables
 from staffline.sources.store import (
+    NewVersion,
     cut_lineage,
+    latest_version,
     materialize_table,
     new_run_folder,
+    open_store,
     publish_view,
-    replace_tables,
     store_root,
 )
 
 DEFAULT_NAMESPACE = "hr_store"
 LAYOUT_NAMESPACE = "hr_layout"
+VIEWS_NAMESPACE = "hr_views"
+# Side tables of reports and audits.
+REPORTS_NAMESPACE = "hr_reports"
+
+PLAIN = ((), (), ())
 
 # How each stored table is laid out: (bucket key, sort key, directory partitions).
 LAYOUT = {
     "employee": (("id",), ("id",), ()),
-    "department": ((), (), ()),
+    "department": PLAIN,
     "title": (("employee_id",), ("employee_id", "from_date"), ()),
     "salary": (("employee_id",), ("employee_id", "from_date"), ()),
     "department_employee": (("employee_id",), ("employee_id", "from_date"), ("department_id",)),
@@ -52,34 +61,28 @@ def _buckets(spark: SparkSession, buckets: int | None) -> int:
     return buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _write_tables(
-    spark: SparkSession, tables: dict[str, DataFrame], namespace: str, folder: str, buckets: int
-) -> dict[str, str]:
-    """Write tables under names of this run only; returns these by final name."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    run = folder.rsplit("-", 1)[-1]
-    written = {name: f"{name}_{run}" for name in tables}
+def _write_tables(version: NewVersion, tables: dict[str, DataFrame], buckets: int) -> None:
+    """Write tables into a version in their layout."""
     for name, df in tables.items():
-        bucket_by, sort_by, partition_by = LAYOUT[name]
-        materialize_table(
-            df, f"`{namespace}`.`{written[name]}`", f"{folder}/{name}", bucket_by, buckets, sort_by, partition_by
-        )
-    return written
+        bucket_by, sort_by, partition_by = LAYOUT.get(name, PLAIN)
+        layout = (bucket_by, buckets, sort_by, partition_by)
+        materialize_table(df, version.name(name), f"{version.folder}/{name}", *layout)
+        version.add(name, *layout)
 
 
-def stored_tables(
-    spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, names: dict[str, str] | None = None
-) -> HrTables:
-    """The stored repaired tables, columns in model order; ``names`` maps tables to other stored names."""
-    names = names or {}
+def _tables_in(spark: SparkSession, namespace: str) -> HrTables:
     return HrTables(
-        **{
-            name: spark.table(f"`{namespace}`.`{names.get(name, name)}`").select(*SCHEMAS[name].fieldNames())
-            for name in TABLE_NAMES
-        }
+        **{name: spark.table(f"`{namespace}`.`{name}`").select(*SCHEMAS[name].fieldNames()) for name in TABLE_NAMES}
     )
 
 
+def stored_tables(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> HrTables:
+    """The stored repaired tables, columns in model order."""
+    if open_store(spark, namespace, store_root(spark, root)) is None:
+        raise ValueError(f"there is no store {namespace}; rebuild_repaired_store writes one")
+    return _tables_in(spark, namespace)
+
+
 def _row_counts(spark: SparkSession, namespace: str, names, label: str) -> DataFrame:
     frames = [
         spark.table(f"`{namespace}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -97,33 +100,85 @@ def rebuild_repaired_store(
     root: str | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Rebuild the derived store from the raw tables; returns ``table_name, row_count``.
+    """Rebuild the derived store from the raw tables in ``source_dir``; returns ``table_name, row_count``."""
+    return store_export(read_raw_tables(spark, source_dir), namespace, root, buckets)
 
-    All tables are written to a new folder first and only then take their names
-    in the catalog, so a run that stops while writing leaves the earlier store as
-    it was, and after a complete run no table of an earlier one is left there.
+
+def store_export(
+    export: HrTables, namespace: str = DEFAULT_NAMESPACE, root: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Repair six raw tables and make them the whole store; returns ``table_name, row_count``.
+
+    All tables and their unique-key audit are written as a new version, which takes over at once:
+    a run that stops at any point leaves the earlier store complete, and after a complete run no
+    table of an earlier one is left in the namespace.
     """
-    repaired = repair_tables(read_raw_tables(spark, source_dir)).as_dict()
-    folder = new_run_folder(store_root(spark, root), namespace)
-    written = _write_tables(spark, repaired, namespace, folder, _buckets(spark, buckets))
-    audit_name = f"unique_key_audit_{folder.rsplit('-', 1)[-1]}"
-    _write_audit(unique_key_audit(stored_tables(spark, namespace, written)), namespace, folder, audit_name)
-    replace_tables(spark, namespace, written | {"unique_key_audit": audit_name})
+    spark = export.employee.sparkSession
+    with NewVersion(spark, namespace, store_root(spark, root)) as version:
+        _write_tables(version, repair_tables(export).as_dict(), _buckets(spark, buckets))
+        _write_tables(version, {"unique_key_audit": unique_key_audit(_tables_in(spark, version.staging))}, 0)
+        version.publish()
     return _row_counts(spark, namespace, TABLE_NAMES, "table_name")
 
 
-def _write_audit(audit: DataFrame, namespace: str, folder: str, name: str = "unique_key_audit") -> None:
-    materialize_table(audit, f"`{namespace}`.`{name}`", f"{folder}/unique_key_audit")
+CHANGE_COLUMNS = "table_name string, kept_count bigint, added_count bigint, removed_count bigint"
+
+
+def load_new_export(
+    export: HrTables, namespace: str = DEFAULT_NAMESPACE, root: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Bring the store up to a newer export of the six raw tables; report what changed in each.
+
+    Whole repaired rows are compared, so a period that was closed in between counts as one removed
+    and one added row.  Only tables that changed are written again; the new version takes the files
+    of the others as they are, and if nothing changed the store is left alone.  One row for each
+    table: ``table_name, kept_count, added_count, removed_count``.
+    """
+    spark = export.employee.sparkSession
+    before = stored_tables(spark, namespace, root).as_dict()
+    files = {table.name: table for table in latest_version(spark, namespace, store_root(spark, root)).tables}
+    after = repair_tables(export).as_dict()
+    report = [(name, *_compare(before[name], after[name])) for name in TABLE_NAMES]
+    changed = [name for name, _, added, removed in report if added or removed]
+    if changed:
+        with NewVersion(spark, namespace, store_root(spark, root)) as version:
+            _write_tables(version, {name: after[name] for name in changed}, _buckets(spark, buckets))
+            for name in TABLE_NAMES:
+                if name not in changed:
+                    version.keep(files[name])
+            current = {name: spark.table(version.name(name)) if name in changed else before[name] for name in TABLE_NAMES}
+            _write_tables(version, {"unique_key_audit": unique_key_audit(HrTables(**current))}, 0)
+            version.publish()
+    return spark.createDataFrame(report, CHANGE_COLUMNS)
+
+
+def _compare(before: DataFrame, after: DataFrame) -> tuple[int, int, int]:
+    """How many distinct rows are in both tables, only in ``after`` and only in ``before``."""
+    sides = before.withColumn("_new", F.lit(False)).unionByName(after.withColumn("_new", F.lit(True)))
+    rows = sides.groupBy(*before.columns).agg(F.bool_or("_new").alias("_after"), F.bool_and("_new").alias("_added"))
+    counts = rows.agg(
+        F.count_if(F.col("_after") & ~F.col("_added")), F.count_if("_added"), F.count_if(~F.col("_after"))
+    )
+    return tuple(counts.first())
 
 
 def store_unique_key_audit(
     spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None
 ) -> DataFrame:
     """Audit the repaired raw tables, keep the result as a table beside the store and return it."""
+    return keep_beside_store(
+        unique_key_audit(repair_tables(read_raw_tables(spark, source_dir))), "unique_key_audit", namespace, root
+    )
+
+
+def keep_beside_store(
+    df: DataFrame, name: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None
+) -> DataFrame:
+    """Write a result as a table of the store's namespace, replacing an earlier one, and return that table."""
+    spark = df.sparkSession
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    folder = new_run_folder(store_root(spark, root), namespace)
-    _write_audit(unique_key_audit(repair_tables(read_raw_tables(spark, source_dir))), namespace, folder)
-    return spark.table(f"`{namespace}`.`unique_key_audit`")
+    materialize_table(df, f"`{namespace}`.`{name}`", f"{new_run_folder(store_root(spark, root), namespace)}/{name}")
+    return spark.table(f"`{namespace}`.`{name}`")
 
 
 def history_layout_by_key(
@@ -138,9 +193,9 @@ def history_layout_by_key(
     Returns ``history, row_count, employee_count`` read back from the written tables.
     """
     repaired = repair_tables(read_raw_tables(spark, source_dir)).as_dict()
-    folder = new_run_folder(store_root(spark, root), namespace)
-    histories = {name: repaired[name] for name in HISTORY_NAMES}
-    replace_tables(spark, namespace, _write_tables(spark, histories, namespace, folder, _buckets(spark, buckets)))
+    with NewVersion(spark, namespace, store_root(spark, root)) as version:
+        _write_tables(version, {name: repaired[name] for name in HISTORY_NAMES}, _buckets(spark, buckets))
+        version.publish()
     frames = [
         spark.table(f"`{namespace}`.`{name}`")
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("employee_id").alias("employee_count"))
@@ -194,3 +249,56 @@ def publish_analytics_views(
     ]
     return reduce(DataFrame.unionByName, frames)
 
+
+def store_analytics_views(
+    spark: SparkSession,
+    namespace: str = DEFAULT_NAMESPACE,
+    views_namespace: str = VIEWS_NAMESPACE,
+    root: str | None = None,
+    as_of: datetime.date = DEFAULT_AS_OF,
+) -> None:
+    """Store the ten analytic views over the store, with a data dictionary, for any session to read.
+
+    Dashboards and benchmarks are built on the stored snapshot and the deep dive on the stored event
+    history.  All tables are one version, so earlier views and everything built on them are replaced
+    together.  :func:`stored_view` reads them.
+    """
+    hr = stored_tables(spark, namespace, root)
+    with NewVersion(spark, views_namespace, store_root(spark, root)) as version:
+        _write_tables(version, {"current_employee_snapshot": current_employee_snapshot(hr, as_of)}, 0)
+        snapshot = spark.table(version.name("current_employee_snapshot"))
+        _write_tables(version, {name: getattr(dash, name)(snapshot) for name in VIEW_ORDER[1:8]}, 0)
+        _write_tables(version, {"historic_employee_records": historic_employee_records(hr, as_of)}, 0)
+        records = spark.table(version.name("historic_employee_records"))
+        _write_tables(version, {"employee_deep_dive": employee_deep_dive(records)}, 0)
+        views = {name: spark.table(version.name(name)) for name in VIEW_ORDER}
+        _write_tables(version, {"data_dictionary": data_dictionary(views)}, 0)
+        version.publish()
+
+
+def stored_view(
+    spark: SparkSession, name: str, views_namespace: str = VIEWS_NAMESPACE, root: str | None = None
+) -> DataFrame:
+    """A stored analytic view, or ``data_dictionary``, as of the last time they were stored."""
+    if open_store(spark, views_namespace, store_root(spark, root)) is None:
+        raise ValueError(f"there are no stored views in {views_namespace}; store_analytics_views writes them")
+    return spark.table(f"`{views_namespace}`.`{name}`")
+
+
+def data_dictionary(views: dict[str, DataFrame]) -> DataFrame:
+    """Every column of the views: ``view_name, column_position, column_name, column_type, null_count``."""
+
+    def describe(name: str, view: DataFrame) -> DataFrame:
+        columns = [
+            F.struct(
+                F.lit(name).alias("view_name"),
+                F.lit(place).cast("bigint").alias("column_position"),
+                F.lit(column).alias("column_name"),
+                F.lit(kind).alias("column_type"),
+                F.count_if(F.col(column).isNull()).alias("null_count"),
+            )
+            for place, (column, kind) in enumerate(view.dtypes, start=1)
+        ]
+        return view.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return reduce(DataFrame.unionByName, [describe(name, view) for name, view in views.items()])

@@ -22,7 +22,7 @@ def test_query_matches_statement(spark, data_root, dataset, name):
     assert normalize(actual) == normalize(expected), diff(expected, actual)
 
 
-def test_every_job_has_a_statement_or_is_a_preview():
-    names = {n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))}
-    names -= {"DataFrame", "SparkSession", "repair_entity_dates", "repair_period_dates", "load_repaired", "read_table"}
-    assert names - set(STATEMENTS) == {"table_preview"}
+def test_every_job_has_a_statement_or_another_test():
+    names = {n for n, job in vars(jobs).items() if getattr(job, "__module__", "") == jobs.__name__ and n[0] != "_"}
+    # the preview's rows are not fixed; test_equity.py and test_store.py cover the other two
+    assert names - set(STATEMENTS) == {"table_preview", "pay_equity_review", "stored_analytics_views"}
