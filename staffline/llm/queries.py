@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import forest, kdtree, mixing, packing, phrases, privacy, simhash, token_files, toxicity, warc
+from staffline.llm import forest, kdtree, mixing, packing, phrases, privacy, simhash, token_files, toxicity, warc, whitening
 from staffline.llm.shared import shared_folder
 from staffline.llm.tokens import tokenizer_file
 
@@ -94,3 +94,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages of 35 words that occur elsewhere too."""
     kept = phrases.remove_repeated(_table(spark, folder, "documents").select("doc_id", "text"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every vector, counted in 256ths."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"), steps=256, most=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
