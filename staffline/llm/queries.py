@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import forest, kdtree, mixing, packing, phrases, privacy, simhash, token_files, toxicity, warc, whitening
+from staffline.llm import forest, kdtree, mixing, packing, phrases, privacy, quality, simhash, token_files, toxicity, warc
+from staffline.llm import whitening
 from staffline.llm.shared import shared_folder
 from staffline.llm.tokens import tokenizer_file
 
@@ -100,3 +101,8 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The first four whitened components of every vector, counted in 256ths."""
     found = whitening.whiten(_table(spark, folder, "embeddings"), steps=256, most=4)
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and whether it passes all rules."""
+    return quality.judge(_table(spark, folder, "documents")).drop("rejected_by")
