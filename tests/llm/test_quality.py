@@ -41,7 +41,7 @@ def test_measures_match_plain_counts(spark, seed):
 
 def test_rules_reject_junk_and_leave_prose(spark):
     # sentences made up for the test
-    prose = " ".join(f"The {a} {b} walked {i} miles home and told nobody." for i, (a, b) in enumerate(zip("old sad tall calm wise".split() * 3, "baker clerk judge nurse pilot miner".split() * 3)))
+    prose = " ".join(f"The {a} {b} walked {i} miles home and told {i} people." for i, (a, b) in enumerate(zip("old sad tall calm wise".split() * 3, "baker clerk judge nurse pilot miner".split() * 3)))
     junk = {
         "too_many_symbols": prose.replace(" ", "### "),
         "mostly_capitals": prose.upper(),
