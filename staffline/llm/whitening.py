@@ -45,7 +45,10 @@ def whiten(rows: DataFrame, *, key: str = "vec_id", vector: str = "embedding", s
     found = rows.select(F.col(key).alias("key"), whole_steps(F.col(vector), steps).alias("x")).where("x IS NOT NULL")
     fit = checkpointed(found.select("x").distinct())
     models = {size: Model(n, sums) for size, (n, *sums) in _totals(fit, lambda x: _sum(x, counted=True), EXACT).items()}
-    for size, squares in _totals(fit, lambda x: _pair_squares(x - models[x.shape[1]].middle), EXACT).items():
+    # a task returns a number for each pair of dimensions, so it gets at least as many vectors as there are pairs
+    pairs = sum(size * (size + 1) // 2 for size in models)
+    shared = fit.coalesce(max(1, sum(model.n for model in models.values()) // max(1, pairs)))
+    for size, squares in _totals(shared, lambda x: _pair_squares(x - models[x.shape[1]].middle), EXACT).items():
         models[size].solve(squares, most)
     for size, products in _totals(fit, lambda x: _products(models[x.shape[1]].project(x)), "double").items():
         models[size].check(products)
