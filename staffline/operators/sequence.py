@@ -5,9 +5,9 @@ task.  One person can own a large share of a history, so keys are first
 checked with :func:`~staffline.operators.skew.hot_keys`:
 
 * Without hot keys this is exactly that plain window.
-* Rows of hot keys are windowed per ``(key, split)`` instead, where ``split``
-  is the leading order column (a date), so a hot key is spread over as many
-  tasks as it has distinct dates.  A summary of the hot keys' rows alone (one
+* Rows of hot keys take a way of their own.  They are windowed per ``(key,
+  split)``, where ``split`` is the leading order column (a date), so a hot key is
+  spread over as many tasks as it has distinct dates.  A summary of them (one
   row per hot key and date, so bounded by the calendar, not by the row count)
   gives each date the last row of the date before it and the row counts before
   and after it.  It is joined back on the partitioning the window already
@@ -51,47 +51,50 @@ def ordered_neighbors(
     split = order[0]
     backwards = [F.col(c).desc() for c in order]
     found = hot if hot is not None else hot_keys(df, key, min_hot_rows)
-    if found.table is None:
+    names = {c: f"{previous_prefix}{c}" for c in carry}
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
         latest_first = Window.partitionBy(name).orderBy(*backwards)
-        added = {f"{previous_prefix}{c}": F.lead(c).over(latest_first) for c in carry}
+        added = {names[c]: F.lead(c).over(latest_first) for c in carry}
         if position:
             added[position] = F.row_number().over(Window.partitionBy(name).orderBy(*order)).cast("bigint")
         if position_from_end:
             added[position_from_end] = F.row_number().over(latest_first).cast("bigint")
-        return df.withColumns(added)
+        return rows.withColumns(added)
+
+    if found.table is None:
+        return in_one_window(df)
+    busy = F.coalesce(found.holds(name), F.lit(False))
+    rest, rows = in_one_window(df.where(~busy)), df.where(busy)
 
-    # Hot keys are grouped by date; every other key keeps one group (NULL).
-    grouped = df.withColumn("_group", F.when(found.holds(name), F.col(split)))
-    group = Window.partitionBy(name, "_group")
+    group = Window.partitionBy(name, split)
     latest_first = group.orderBy(*backwards)
-    local = grouped.withColumns(
+    local = rows.withColumns(
         {"_from_end": F.row_number().over(latest_first)}
         | ({"_from_start": F.row_number().over(group.orderBy(*order))} if position else {})
         | {f"_lead_{c}": F.lead(c).over(latest_first) for c in carry}
     )
 
-    dates = df.where(found.holds(name)).groupBy(name, F.col(split).alias("_group")).agg(
+    dates = rows.groupBy(name, split).agg(
         F.count(F.lit(1)).alias("_rows"), F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")
     )
-    by_date = Window.partitionBy(name).orderBy("_group")
+    by_date = Window.partitionBy(name).orderBy(split)
     rows_in = lambda start, end: F.coalesce(F.sum("_rows").over(by_date.rowsBetween(start, end)), F.lit(0))
     summary = dates.select(
         name,
-        "_group",
+        split,
         "_rows",
         F.lag("_last").over(by_date).alias("_previous"),
         rows_in(Window.unboundedPreceding, -1).alias("_before"),
         rows_in(1, Window.unboundedFollowing).alias("_after"),
     )
-    joined = local.join(summary, [name, "_group"], "left")
+    joined = local.join(summary, [name, split])
     first_of_date = F.col("_from_end") == F.col("_rows")
     added = {
-        f"{previous_prefix}{c}": F.when(first_of_date, F.col("_previous")[c]).otherwise(F.col(f"_lead_{c}"))
-        for c in carry
+        names[c]: F.when(first_of_date, F.col("_previous")[c]).otherwise(F.col(f"_lead_{c}")) for c in carry
     }
     if position:
-        added[position] = (F.coalesce("_before", F.lit(0)) + F.col("_from_start")).cast("bigint")
+        added[position] = (F.col("_before") + F.col("_from_start")).cast("bigint")
     if position_from_end:
-        added[position_from_end] = (F.coalesce("_after", F.lit(0)) + F.col("_from_end")).cast("bigint")
-    helpers = [c for c in joined.columns if c not in df.columns]
-    return joined.withColumns(added).drop(*helpers)
+        added[position_from_end] = (F.col("_after") + F.col("_from_end")).cast("bigint")
+    return rest.unionByName(joined.withColumns(added).select(*rest.columns))

@@ -23,7 +23,10 @@ HEAVY = 5000010500
 def many_partitions(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "64")
+    # a stage too large to compile is an error here, not a slower run
+    spark.conf.set("spark.sql.codegen.fallback", "false")
     yield spark
+    spark.conf.unset("spark.sql.codegen.fallback")
     spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
