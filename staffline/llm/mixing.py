@@ -88,22 +88,27 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes.select(F.col("first").alias("shard"), F.posexplode("quotas").alias("source_no", "number"))
 
 
-def place(rows: DataFrame, *, weights: list[int], most_copies: int, block_words: int, shard_words: int, seed: int) -> DataFrame:
+def place(rows: DataFrame, slim: DataFrame, *, weights: list[int], most_copies: int, block_words: int, shard_words: int, seed: int) -> DataFrame:
     """Give each row (``id``, ``source``, ``size``, ...) ``source_size``, ``target`` and ``shards``:
-    the shard of each copy that the mix takes, none for rows left out. Other columns are kept."""
-    sizes = checkpointed(rows.groupBy("source").agg(F.sum("size").alias("size")))
+    the shard of each copy that the mix takes, none for rows left out. Other columns are kept.
+
+    ``slim`` has these three columns of the same rows; all planning reads it alone."""
+    sizes = checkpointed(slim.groupBy("source").agg(F.sum("size").alias("size")))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     sources = checkpointed(targets(sizes, weights, most_copies))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
     sources = sources.withColumn("whole", whole.cast("long"))
     sources = sources.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words))
-    named = rows.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    named = named.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "id"), blocks))
+    token = F.xxhash64(F.lit(seed + 1), "id", "size")
+
+    def in_blocks(some: DataFrame) -> DataFrame:
+        named = some.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+        return named.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "id"), blocks))
 
-    # where each block and document lies in its source's order decides what the last copy takes
+    # where each block lies in its source's order decides whether the last copy takes it
     earlier = Window.partitionBy("source_no").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    made = named.groupBy("source_no", "block", "whole", "rest").agg(F.sum("size").alias("words"))
+    made = in_blocks(slim).groupBy("source_no", "block", "whole", "rest").agg(F.sum("size").alias("words"))
     made = made.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
     copies = F.col("whole") + F.when(F.col("before") < F.col("rest"), 1).otherwise(0)
     made = checkpointed(made.withColumn("copies", copies.cast("int")))
@@ -120,20 +125,26 @@ def place(rows: DataFrame, *, weights: list[int], most_copies: int, block_words:
     runs = runs.withColumn("start", F.coalesce(F.sum("number").over(ahead), F.lit(0))).where("number > 0")
     turns = runs.select("source_no", "shard", F.explode(F.sequence(F.col("start") + 1, F.col("start") + F.col("number"))).alias("turn"))
     drawn = units.join(turns, ["source_no", "turn"]).groupBy("source_no", "block").agg(F.collect_list(F.struct("copy", "shard")).alias("drawn"))
-    drawn = made.select("source_no", "block", "before").join(drawn, ["source_no", "block"], "left")
-
-    # the last copy takes documents in order while they fit, then the one that best fills what is left
-    block = Window.partitionBy("source_no", "block")
-    order = block.orderBy(F.xxhash64(F.lit(seed + 1), "id"), "id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = named.join(drawn, ["source_no", "block"]).withColumn("behind", F.sum("size").over(order))
-    ranked = ranked.withColumn("room", F.col("rest") - F.col("before")).withColumn("fits", F.col("behind") <= F.col("room"))
-    gap = F.col("room") - F.coalesce(F.max(F.when(F.col("fits"), F.col("behind"))).over(block), F.lit(0))
-    ranked = ranked.withColumn("gap", gap).withColumn("miss", F.struct(F.abs(F.col("size") - F.col("gap")), F.xxhash64(F.lit(seed), "id")))
-    ranked = ranked.withColumn("least", F.min(F.when(~F.col("fits"), F.col("miss"))).over(block))
-    part = F.col("fits") | ((F.col("miss") == F.col("least")) & (F.abs(F.col("size") - F.col("gap")) < F.col("gap")))
+
+    # the last copy of a source ends inside one block, of which it takes the documents that fill it best
+    cut = made.where("before < rest AND before + words > rest").select("source_no", "block", (F.col("rest") - F.col("before")).alias("room"))
+    in_cut = in_blocks(slim).where("size > 0").join(cut, ["source_no", "block"])
+    listed = in_cut.groupBy("source_no", "block", "room").agg(F.array_sort(F.collect_list(F.struct(token.alias("token"), "size"))).alias("docs"))
+    filled = listed.select("source_no", "block", F.expr(FILL).alias("part"))
+    drawn = checkpointed(drawn.join(filled, ["source_no", "block"], "left"))
+
+    placed = in_blocks(rows).join(drawn, ["source_no", "block"], "left")
+    part = F.col("part").isNull() | (F.col("size") == 0) | F.array_contains("part", token)
     taken = F.filter(F.coalesce("drawn", F.array()), lambda x: (x["copy"] < F.col("whole")) | part)
-    placed = ranked.withColumn("shards", F.transform(F.array_sort(taken), lambda x: x["shard"]))
-    return placed.drop("source_no", "block", "before", "behind", "drawn", "whole", "rest", "room", "fits", "gap", "miss", "least")
+    return placed.withColumn("shards", F.transform(F.array_sort(taken), lambda x: x["shard"])).drop("source_no", "block", "drawn", "part", "whole", "rest")
+
+
+#: Takes documents in a random order wherever they fit into the room, then one more if that comes nearer.
+FILL = """transform(array(aggregate(docs, named_struct('room', double(room), 'part', cast(array() AS array<bigint>)),
+        (s, d) -> IF(d.size <= s.room, named_struct('room', s.room - d.size, 'part', array_append(s.part, d.token)), s))),
+    s -> concat(s.part, array_compact(array(
+        array_min(transform(filter(docs, d -> NOT array_contains(s.part, d.token) AND d.size < 2 * s.room),
+                            d -> named_struct('over', d.size - s.room, 'token', d.token))).token))))[0]"""
 
 
 def plan_mix(docs: DataFrame, *, key: str = "doc_id", text: str = "text", source: str = "source", weights: list[int] | None = None, most_copies: int = 3, block_words: int = 100_000, shard_words: int = 4_000_000, seed: int = 1) -> DataFrame:
@@ -144,14 +155,14 @@ def plan_mix(docs: DataFrame, *, key: str = "doc_id", text: str = "text", source
     rows are placed alike, a null key is a key like any other, and an empty table gives no rows.
     """
     rows = checkpointed(docs.select(F.col(key).alias("id"), F.col(source).alias("source"), word_count(text).alias("size")))
-    return place(rows, weights=weights or [1, 2, 3], most_copies=most_copies, block_words=block_words, shard_words=shard_words, seed=seed)
+    return place(rows, rows, weights=weights or [1, 2, 3], most_copies=most_copies, block_words=block_words, shard_words=shard_words, seed=seed)
 
 
 def mix(docs: DataFrame, *, key: str = "doc_id", text: str = "text", source: str = "source", weights: list[int] | None = None, most_copies: int = 3, block_words: int = 100_000, shard_words: int = 4_000_000, seed: int = 1) -> DataFrame:
     """The mixed corpus itself, all columns unchanged: a row for each copy taken, shard after shard,
     in a random order within each. Odd rows are treated as :func:`plan_mix` says."""
     rows = docs.select(F.col(key).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"), F.struct("*").alias("document"))
-    placed = place(rows, weights=weights or [1, 2, 3], most_copies=most_copies, block_words=block_words, shard_words=shard_words, seed=seed)
+    placed = place(rows, checkpointed(rows.select("id", "source", "size")), weights=weights or [1, 2, 3], most_copies=most_copies, block_words=block_words, shard_words=shard_words, seed=seed)
     copies = placed.select("id", "document", F.posexplode("shards").alias("copy", "shard"))
     order = ["shard", F.xxhash64(F.lit(seed + 2), "copy", "id")]
     return copies.repartition("shard").sortWithinPartitions(*order).select("document.*")
