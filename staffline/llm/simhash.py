@@ -194,8 +194,11 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 def keep_one_of_each(docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
     """The document with the smallest key of every group of near duplicates, all columns unchanged.
 
-    Rows that repeat a key are one document, and so are all rows without a key.
+    A missing key comes first. Rows that share a key but not a text are different documents; of rows
+    that share both, one stays.
     """
-    found = near_duplicates(docs, key=key, text=text, shingle=shingle, radius=radius)
+    name = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.crc32(text).alias("text_check"))
+    rows = docs.select(F.struct("*").alias("document"), name.alias("name"), F.col(text).alias("text"))
+    found = near_duplicates(rows, key="name", text="text", shingle=shingle, radius=radius)
     kept = found.select(F.col("component").alias("kept")).distinct()
-    return docs.join(kept, docs[key].eqNullSafe(kept["kept"]), "left_semi").dropDuplicates([key])
+    return rows.join(kept, rows["name"] == kept["kept"], "left_semi").dropDuplicates(["name"]).select("document.*")
