@@ -17,16 +17,17 @@ BITS = 24
 
 
 class PrefixForest:
-    """``share`` is the part of the shard's rows, counted in every tree, that a query looks at."""
+    """A query looks at ``share`` of the shard's rows, counted in every tree, or at ``least`` rows if that is more."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, share: float):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, share: float, least: int):
         # one more component makes all vectors equally long, so that planes order them by inner product
         square = (vectors**2).sum(axis=1)
         self.planes = self._planes(vectors.shape[1] + 1, trees)
         codes = self._codes(np.column_stack([vectors, np.sqrt(square.max() - square)]))
         self.order = np.argsort(codes, axis=1, kind="stable")
         self.codes = np.take_along_axis(codes, self.order, axis=1)
-        self.ids, self.vectors, self.enough = ids, vectors, max(1, int(share * trees * len(ids)))
+        self.ids, self.vectors = ids, vectors
+        self.enough = trees * min(len(ids), max(least, int(share * len(ids))))
 
     @staticmethod
     def _planes(dim: int, trees: int) -> np.ndarray:
@@ -70,13 +71,14 @@ class PrefixForest:
 def nearest(rows: DataFrame, is_query: Column, k: int, *, key: str = "vec_id", vector: str = "embedding", trees: int = 16, share: float = 0.1, shard_rows: int = 8192) -> DataFrame:
     """``query_id``, ``rank``, ``id`` and ``score`` (inner product) of near candidates of every query.
 
-    Every row is indexed. ``share`` trades time for recall; shards with few rows are searched whole.
+    Every row is indexed. In each shard a query looks at ``share`` of the rows, and at 20 for each
+    result at least; a larger share costs time and finds more.
     Vectors of zeros take no part, nor do the rows that :func:`~staffline.llm.vectors.usable` leaves
     out. Ties go to the smaller id.
     """
     found = usable(rows, key, F.col(vector)).where(F.exists("vector", lambda x: x != 0))
 
     def forest(ids: np.ndarray, vectors: np.ndarray):
-        return PrefixForest(ids, vectors, trees, share if len(ids) > 50 * k else 1.0).search
+        return PrefixForest(ids, vectors, trees, share, 20 * k).search
 
     return search(found, is_query, k, forest, shard_rows)
