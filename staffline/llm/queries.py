@@ -72,7 +72,7 @@ def near_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
-    docs = _table(spark, folder, "documents")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labelled = docs.where(~held_out).join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
     model = toxicity.fit(docs, labelled.select(F.col("doc_id").alias("name"), "text", "toxic"))
