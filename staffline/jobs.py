@@ -10,11 +10,13 @@ The as-of day for age and tenure is :data:`staffline.model.DEFAULT_AS_OF`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffline.model import DEFAULT_AS_OF
 from staffline.operators import profiling
 from staffline.operators.repair import repair_entity_dates, repair_period_dates
-from staffline.plans import audits, churn, current_questions as cq, dashboards as dash, equity, integrity, lookup
+from staffline.plans import audits, careers, churn, current_questions as cq, dashboards as dash, equity, exits
+from staffline.plans import integrity, lookup
 from staffline.plans import management as mgmt, movement, payroll, retention
 from staffline.plans import records as rec
 from staffline.plans import reports, snapshot as snap, timeline, warehouse
@@ -396,6 +398,31 @@ def hire_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention.hire_cohort_retention(load_repaired(spark, source_dir), AS_OF)
 
 
+def payroll_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Salary cost and paid days of each department in each month."""
+    return payroll.payroll_cost(load_repaired(spark, source_dir), AS_OF)
+
+
+def next_title_wait(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long women and men in each title wait for their next title."""
+    return careers.next_title_wait(load_repaired(spark, source_dir), AS_OF)
+
+
+def headcount_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected staff of each department and title over the next five years."""
+    return careers.headcount_projection(load_repaired(spark, source_dir), AS_OF)
+
+
+def exit_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current employee's chance of leaving within a year.
+
+    The expected and actual numbers of leavers of earlier years are kept as the table ``leavers_by_year``.
+    """
+    rated = exits.exit_risk(cut_lineage(exits.yearly_staff(load_repaired(spark, source_dir), AS_OF)))
+    warehouse.keep_beside_store(exits.leavers_by_year(rated), "leavers_by_year", warehouse.REPORTS_NAMESPACE)
+    return rated.where(F.col("year") == AS_OF.year).select("employee_id", "department", "title", "service_years", "exit_risk")
+
+
 def employee_lookup_report(
     spark: SparkSession, source_dir: str, employee_name: str | None = None, employee_id: int | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from staffline.plans import (
     audits_sql,
+    careers_sql,
     churn_sql,
     current_questions_sql,
     dashboards_sql,
@@ -31,6 +32,7 @@ _MODULES = (
     management_sql,
     movement_sql,
     payroll_sql,
+    careers_sql,
     audits_sql,
     integrity_sql,
     retention_sql,

@@ -32,3 +32,20 @@ MANAGER_SPAN_HISTORY_SQL = with_ctes(
     "FROM terms t LEFT JOIN staff s ON s.department_id = t.department_id AND s.year = t.year "
     "LEFT JOIN r_department d ON d.id = t.department_id",
 )
+
+PAYROLL_COST_SQL = with_ctes(
+    {
+        "pay": (
+            "SELECT s.employee_id, CAST(g.d AS DATE) AS d, max({'f': from_date, 't': to_date, 'v': amount}).v AS amount FROM r_salary s, "
+            "LATERAL (SELECT unnest(generate_series(from_date, least(to_date, DATE '2021-09-01') - 1, INTERVAL 1 DAY)) AS d) g GROUP BY 1, 2"
+        ),
+        "places": (
+            "SELECT s.employee_id, CAST(g.d AS DATE) AS d, max({'f': from_date, 't': to_date, 'v': department_id}).v AS department_id "
+            "FROM r_department_employee s, "
+            "LATERAL (SELECT unnest(generate_series(from_date, least(to_date, DATE '2021-09-01') - 1, INTERVAL 1 DAY)) AS d) g GROUP BY 1, 2"
+        ),
+    },
+    "SELECT r.dept_name AS department, CAST(date_trunc('month', d) AS DATE) AS month, "
+    "CAST(sum(amount) AS DOUBLE) / any_value(dayofyear(make_date(year(d), 12, 31))) AS payroll_cost, count(*) AS paid_days "
+    "FROM pay LEFT JOIN places USING (employee_id, d) LEFT JOIN r_department r ON r.id = department_id GROUP BY 1, 2",
+)

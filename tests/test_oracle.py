@@ -24,5 +24,5 @@ def test_query_matches_statement(spark, data_root, dataset, name):
 
 def test_every_job_has_a_statement_or_another_test():
     names = {n for n, job in vars(jobs).items() if getattr(job, "__module__", "") == jobs.__name__ and n[0] != "_"}
-    # the preview's rows are not fixed; test_equity.py and test_store.py cover the other two
-    assert names - set(STATEMENTS) == {"table_preview", "pay_equity_review", "stored_analytics_views"}
+    # the preview's rows are not fixed; test_equity.py, test_exits.py and test_store.py cover the others
+    assert names - set(STATEMENTS) == {"table_preview", "pay_equity_review", "exit_risk", "stored_analytics_views"}
