@@ -16,6 +16,11 @@ from staffline.llm.shared import checkpointed
 from staffline.llm.words import WORD
 
 
+#: Blocks of a source are numbered in parts: so many in a row, or those whose hashes share so many leading bits.
+PART_BLOCKS = 1 << 16
+PART_BITS = 12
+
+
 def word_count(text: str) -> Column:
     """Number of words of a text column; a null text has none."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
@@ -88,6 +93,20 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes.select(F.col("first").alias("shard"), F.posexplode("quotas").alias("source_no", "number"))
 
 
+def _with_sum_before(blocks: DataFrame, value: Column, part: Column, order: list[str | Column]) -> DataFrame:
+    """Add ``before``: the sum of ``value`` over the source's earlier blocks.
+
+    ``part`` rises with the order. Parts are summed apart and then offset by the totals of earlier
+    parts, so that no task gets all blocks of a large source.
+    """
+    earlier = lambda amount, window: F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = blocks.withColumn("part", part)
+    totals = blocks.groupBy("source_no", "part").agg(F.sum(value).alias("held"))
+    ahead = totals.select("source_no", "part", earlier(F.col("held"), Window.partitionBy("source_no").orderBy("part")).alias("ahead"))
+    within = blocks.withColumn("before", earlier(value, Window.partitionBy("source_no", "part").orderBy(*order)))
+    return within.join(ahead, ["source_no", "part"]).withColumn("before", F.col("before") + F.col("ahead")).drop("part", "ahead")
+
+
 def place(rows: DataFrame, slim: DataFrame, *, weights: list[int], most_copies: int, block_words: int, shard_words: int, seed: int) -> DataFrame:
     """Give each row (``id``, ``source``, ``size``, ...) ``source_size``, ``target`` and ``shards``:
     the shard of each copy that the mix takes, none for rows left out. Other columns are kept.
@@ -107,16 +126,16 @@ def place(rows: DataFrame, slim: DataFrame, *, weights: list[int], most_copies:
         return named.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "id"), blocks))
 
     # where each block lies in its source's order decides whether the last copy takes it
-    earlier = Window.partitionBy("source_no").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     made = in_blocks(slim).groupBy("source_no", "block", "whole", "rest").agg(F.sum("size").alias("words"))
-    made = made.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+    made = _with_sum_before(made, F.col("words"), F.floor(F.col("block") / PART_BLOCKS), ["block"])
     copies = F.col("whole") + F.when(F.col("before") < F.col("rest"), 1).otherwise(0)
     made = checkpointed(made.withColumn("copies", copies.cast("int")))
 
     # one permutation of all copied blocks of a source; shards take consecutive runs of it
-    permuted = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(seed), "source_no", "copy", "block"), "copy", "block")
     units = made.where("copies > 0").select("source_no", "block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
-    units = units.withColumn("turn", F.row_number().over(permuted).cast("long"))
+    units = units.withColumn("place", F.xxhash64(F.lit(seed), "source_no", "copy", "block"))
+    units = _with_sum_before(units, F.lit(1), F.shiftright("place", 64 - PART_BITS), ["place", "copy", "block"])
+    units = units.withColumn("turn", F.col("before") + 1)
     number = made.groupBy("source_no").agg(F.sum("copies").alias("number"))
     quotas = number.agg(F.transform(F.array_sort(F.collect_list(F.struct("source_no", "number"))), lambda x: x["number"]).alias("quotas"))
     shards = max(1, -(-total // shard_words))
