@@ -28,17 +28,22 @@ from staffline.operators.skew import MIN_HOT_ROWS, HotKeys, hot_keys
 # Inputs up to this many rows are broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
 
+
 @lru_cache(maxsize=128)
 def checked_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
     """Persist ``df``, count it, and return it marked for broadcast if it is small enough.
 
-    Returns ``None`` when it has more than ``max_rows`` rows.  The persisted copy
+    Returns ``None`` when it has more than ``max_rows`` rows, and then gives up the
+    copy unless the caller had persisted it already.  The persisted copy
     is recomputed from its lineage if an executor holding it is lost.  A
     DataFrame is checked once; later joins reuse the answer.
     """
+    owned = df.storageLevel == StorageLevel.NONE
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows = kept.limit(max_rows + 1).count()
     if rows > max_rows:
+        if owned:
+            kept.unpersist()
         return None
     return F.broadcast(kept)
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from staffline.operators.joins import join_splitting_hot_keys
+from staffline.operators.joins import join_small, join_splitting_hot_keys
 from staffline.operators.profiling import key_multiplicity
 from staffline.operators.sequence import ordered_neighbors
 from staffline.operators.skew import hot_keys
@@ -89,3 +89,15 @@ def test_entity_history_by_department(spark, data_root):
     ).collect()
     assert rows and all(r.department_id == "d004" for r in rows)
     assert [r.from_date for r in rows] == sorted(r.from_date for r in rows)
+
+
+def test_a_side_too_large_to_broadcast_is_not_kept_in_memory(spark):
+    big = spark.range(20).withColumn("a", F.col("id") * 2)
+    large, own = (spark.range(n).withColumn("b", F.col("id") * 3) for n in (11, 12))
+    own.persist()
+    for side in (large, own):
+        assert join_small(big, side, "id", max_rows=10).count() == side.count()
+    assert not large.storageLevel.useMemory and own.storageLevel.useMemory
+    own.unpersist()
+    small = spark.range(5).withColumn("b", F.col("id") * 3)
+    assert join_small(big, small, "id", max_rows=10).count() == 5 and small.storageLevel.useMemory
