@@ -68,6 +68,12 @@ def test_risks_are_the_optimum(spark, data_root, dataset):
     assert sum(r.actual_leavers for r in years) == left.sum() == pytest.approx(sum(r.expected_leavers for r in years))
 
 
+def test_only_departments_are_broadcast(spark, data_root):
+    staff = exits.yearly_staff(load_repaired(spark, os.path.join(data_root, "sf0.001")))
+    plan = staff._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
+
+
 def test_risk_without_leavers_or_history(spark):
     columns = "employee_id long, year int, department string, title string, gender string, service_years long, pay double, left int"
     risks = lambda rows: [r.exit_risk for r in exits.exit_risk(spark.createDataFrame(rows, columns)).collect()]
