@@ -19,50 +19,39 @@ def _whole(c: Column | int) -> Column:
     return (c if isinstance(c, Column) else F.lit(c)).cast(_WHOLE)
 
 
-def _idiv(a: Column, b: Column) -> Column:
-    """Integer quotient of two non-negative whole numbers."""
-    return F.call_function("div", a, b)
-
-
 def _long(c: Column | int) -> Column:
     return (c if isinstance(c, Column) else F.lit(c)).cast("bigint")
 
 
-def _try_abs(x: Column) -> Column:
-    """Absolute value of a bigint, NULL instead of overflowing."""
-    return F.when(x < 0, F.try_subtract(F.lit(0).cast("bigint"), x)).otherwise(x)
+def _nearest(doubled: Column, half: Column, twice_den: Column, negative: Column, half_even: bool) -> Column:
+    """``doubled / twice_den`` after moving ``half`` a unit away from zero, cut to a whole number.
+
+    One division rounds, and few parts repeat: Java leaves very long methods uncompiled, and these
+    expressions stand in the same method several times.
+    """
+    q = F.call_function("div", doubled + half, twice_den)
+    if not half_even:
+        return q
+    tie = (doubled + half) % twice_den == 0
+    return F.when(tie & (q % 2 != 0), q - F.when(negative, -1).otherwise(1)).otherwise(q)
 
 
 def _round_long(num: Column, den: Column, places: int, half_even: bool) -> Column:
     """Exact rounding in 64-bit integers; NULL when any step would overflow."""
-    scaled = F.try_multiply(_try_abs(num), _long(10**places))
-    divisor = _try_abs(den)
-    q = _idiv(scaled, divisor)
-    twice_rest = F.try_multiply(scaled - q * divisor, _long(2))
-    if half_even:
-        up = (twice_rest > divisor) | ((twice_rest == divisor) & (q % 2 == 1))
-    else:
-        up = twice_rest >= divisor
-    magnitude = q + F.when(up, 1).otherwise(0)
     negative = (num < 0) != (den < 0)
-    return F.when(twice_rest.isNotNull(), F.when(negative, -magnitude).otherwise(magnitude))
+    # both at most a quarter of the range, so that their sum and doubles fit
+    quarter = 1 << 61
+    fits = lambda x: F.when(x.between(-quarter, quarter), x)
+    doubled = fits(F.try_multiply(num, _long(2 * 10**places)))
+    den = fits(den)
+    return _nearest(doubled, F.when(negative, -den).otherwise(den), den * 2, negative, half_even)
 
 
 def _round_decimal(num: Column, den: Column, places: int, half_even: bool) -> Column:
     """Exact rounding in 38-digit whole decimals."""
-    n = _whole(num)
-    d = _whole(den)
-    scaled = F.abs(n) * _whole(10**places)
-    divisor = F.abs(d)
-    q = _idiv(scaled, divisor)
-    twice_rest = (scaled - q.cast(_WHOLE) * divisor) * _whole(2)
-    if half_even:
-        up = (twice_rest > divisor) | ((twice_rest == divisor) & (q % 2 == 1))
-    else:
-        up = twice_rest >= divisor
-    magnitude = q + F.when(up, 1).otherwise(0)
+    n, d = _whole(num), _whole(den)
     negative = (n < 0) != (d < 0)
-    return F.when(negative, -magnitude).otherwise(magnitude)
+    return _nearest(n * _whole(2 * 10**places), F.when(negative, -d).otherwise(d), d * _whole(2), negative, half_even)
 
 
 def round_ratio(
@@ -84,16 +73,13 @@ def round_ratio(
     are then rounded in 64-bit integers and only fall back to the slower
     38-digit decimal path where a step would overflow.
     """
-    exact = _round_decimal(num, den, places, half_even)
-    if fast is None:
-        value = exact
-        nonzero = _whole(den) != 0
-    else:
-        value = F.coalesce(_round_long(fast[0], fast[1], places, half_even), exact)
-        # Test the denominator in 64 bits when it fits, so rows avoid the decimal cast.
-        nonzero = F.when(fast[1].isNotNull(), fast[1] != 0).otherwise(_whole(den) != 0)
-    result = value.cast("bigint") if places == 0 else value.cast("double") / float(10**places)
-    return F.when(nonzero, result)
+    value = F.when(_whole(den) != 0, _round_decimal(num, den, places, half_even))
+    if fast is not None:
+        # As a function over one element, the decimal path stays out of the compiled method of a row,
+        # which it would make too long for Java to optimise; it runs only where 64 bits gave NULL.
+        exact = F.transform(F.array(F.lit(0)), lambda _: value)[0]
+        value = F.coalesce(F.when(fast[1] != 0, _round_long(*fast, places, half_even)), exact)
+    return value.cast("bigint") if places == 0 else value.cast("double") / float(10**places)
 
 
 def change_ratio(new: Column, old: Column, factor: int, places: int) -> Column:

@@ -102,10 +102,7 @@ def attach_benchmarks(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     return out
 
 
-def _events_with_tenure(hr: HrTables, as_of: datetime.date, min_hot_rows: int) -> DataFrame:
-    frames = career_frames(hr).join(
-        previous_salary_latest(hr, min_hot_rows).withColumnRenamed("amount", "previous_latest_salary"), "employee_id", "left"
-    )
+def _events_with_tenure(hr: HrTables, frames: DataFrame, as_of: datetime.date, min_hot_rows: int) -> DataFrame:
     slices = label_events(timeline_slices(hr, frames=frames, min_hot_rows=min_hot_rows))
     return slices.withColumns(
         {
@@ -135,7 +132,7 @@ def benchmark_comparison(
     hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF, min_hot_rows: int = MIN_HOT_ROWS
 ) -> DataFrame:
     """Each slice's salary against the current mean salary of its tenure, title, department and gender peers."""
-    events = _events_with_tenure(hr, as_of, min_hot_rows)
+    events = _events_with_tenure(hr, career_frames(hr), as_of, min_hot_rows)
     return _with_peers(events, hr, as_of).select(*COMPARISON_COLUMNS)
 
 
@@ -155,7 +152,8 @@ def historic_employee_records(
     The latest raise is measured against the salary before the person's latest
     salary row and is only filled on event 1.
     """
-    events = _events_with_tenure(hr, as_of, min_hot_rows)
+    base_salary = previous_salary_latest(hr, min_hot_rows).withColumnRenamed("amount", "previous_latest_salary")
+    events = _events_with_tenure(hr, career_frames(hr).join(base_salary, "employee_id", "left"), as_of, min_hot_rows)
     latest = F.col("event_order") == 1
     base = F.col("previous_latest_salary")
     events = events.withColumns(
