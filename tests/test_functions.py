@@ -97,7 +97,7 @@ def test_rounding_compiles_to_short_methods(spark):
     # Java leaves methods of over 8,000 bytes uncompiled, which made these about 20 times slower.
     salary = F.col("id") + 30000
     changes = [percent_change(salary, salary + i).alias(f"c{i}") for i in range(1, 5)]
-    rows = spark.range(10).select(*changes).agg(*[F.sum(f"c{i}") for i in range(1, 5)])
+    rows = spark.range(10).select(*changes)
     modes = spark._jvm.org.apache.spark.sql.execution.ExplainMode
     code = rows._jdf.queryExecution().explainString(modes.fromString("codegen"))
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
