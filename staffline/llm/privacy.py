@@ -34,8 +34,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W_]+")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 _WORD = re.compile(WORD)
-#: One in so many surroundings is counted for their total, which only enters as a logarithm.
-COUNTED = 32
+#: One in so many surroundings shows early which words are too common to reveal anything.  This only
+#: saves searching for them: every other word is judged by all of its surroundings.
+DRAWN = 32
 #: Marks by hash for the words to search texts for, as many however many words there are.
 SLOTS = 1 << 24
 
@@ -102,9 +103,9 @@ def _terms(words: pa.Array, slots: np.ndarray | None = None) -> pa.Array:
 def revealing_terms(texts: DataFrame, *, near_words: int = 8, disclosure: float = 0.9) -> DataFrame:
     """``text_id`` (hash of the text) and ``terms``: the revealing words of each text that has any.
 
-    Everything is counted in different surroundings: a word with ``near_words`` words on each side.
-    Copies of a text or passage have the same ones and count once, and so does a word beside several
-    values. A word reveals a protected value if their pointwise mutual information reaches
+    Words and values are counted in different surroundings: a word with ``near_words`` words on each
+    side. Copies of a text or passage have the same ones and count once, and so does a word beside
+    several values. Shares are of all words of the different texts. A word reveals a protected value if their pointwise mutual information reaches
     ``disclosure`` times the information content of the value. Values that occur once are judged too:
     half a surrounding in which the value is as likely as anywhere is added to those of each word, so
     that a few chance meetings prove less than many.
@@ -123,14 +124,19 @@ def revealing_terms(texts: DataFrame, *, near_words: int = 8, disclosure: float
                         high = min(len(begins), bisect_left(begins, end) + near_words)
                         places += range(first + low, first + high)
                         values += [f"{kind}:{text[start:end].lower()}"] * (high - low)
-                drawn = np.flatnonzero(around.view(np.uint64) % np.uint64(COUNTED) == 0)
+                drawn = np.flatnonzero(around.view(np.uint64) % np.uint64(DRAWN) == 0)
                 places = np.concatenate((np.array(places, np.int64), drawn))
                 columns = [pa.array(values + [None] * len(drawn), pa.string()), pa.array(around[places]), _terms(words.take(pa.array(places)))]
-                yield pa.RecordBatch.from_arrays(columns, ["value", "around", "terms"])
-
-    seen, _ = stored(texts.mapInArrow(judged, "value string, around long, terms array<string>"), "surroundings")
-    counted = F.count_distinct(F.when(F.col("value").isNull(), F.col("around")))
-    total = F.lit(float(max(1, *seen.agg(COUNTED * counted, F.count_distinct("around")).first())))
+                # and a row for each text, with its number of words
+                lengths = [pa.nulls(len(counts), pa.string()), part.column("text_id"), pa.nulls(len(counts), columns[2].type)]
+                columns = [pa.concat_arrays(pair) for pair in zip(columns, lengths)]
+                columns.append(pa.concat_arrays([pa.nulls(len(places), pa.int64()), pa.array(counts, pa.int64())]))
+                yield pa.RecordBatch.from_arrays(columns, ["value", "around", "terms", "n_words"])
+
+    identified = texts.where("text is not null").select("text", F.xxhash64("text").alias("text_id"))
+    seen, _ = stored(identified.mapInArrow(judged, "value string, around long, terms array<string>, n_words long"), "surroundings")
+    lengths = seen.where("n_words is not null").select("around", "n_words").distinct()
+    total = F.lit(float(lengths.agg(F.sum("n_words")).first()[0] or 1))
     near = seen.where("value is not null").withColumn("value", F.xxhash64("value"))
     shares = near.select("value", "around").distinct().groupBy("value").agg((F.count("*") / total).alias("share")).where("share < 1")
     pairs = near.select("value", "around", F.explode("terms").alias("term")).distinct().groupBy("value", "term").agg(F.count("*").alias("together"))
@@ -156,8 +162,7 @@ def revealing_terms(texts: DataFrame, *, near_words: int = 8, disclosure: float
                 ids = np.repeat(part.column("text_id").to_numpy(), counts)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[places]), pa.array(around[places]), terms.flatten()], ["text_id", "around", "term"])
 
-    words = texts.where("text is not null").select("text", F.xxhash64("text").alias("text_id"))
-    held, _ = stored(words.mapInArrow(occurrences, "text_id long, around long, term string"), "occurrences")
+    held, _ = stored(identified.mapInArrow(occurrences, "text_id long, around long, term string"), "occurrences")
     numbers = held.select("term", "around").distinct().groupBy("term").agg(F.count("*").alias("surroundings"))
     revealing = numbers.join(judged_terms, "term").where("surroundings <= most").select("term")
     return held.join(revealing, "term", "left_semi").groupBy("text_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))

@@ -186,6 +186,14 @@ def test_words_beside_a_value_that_occurs_once_are_judged(spark):
     assert "kowalczyk" in found and not found & {"plain", "text", "many", "words"}
 
 
+def test_every_word_counts_towards_how_rare_a_value_is(spark):
+    # address made up for the test; with a seventh fewer words the nickname would tell too little
+    texts = [f"a{i} nickname ann@b.com c{i}" for i in range(4)] + [f"x{i} nickname y{i}" for i in range(2)]
+    texts += [" ".join(f"word{i}-{j}" for j in range(10)) for i in range(160)]
+    found = privacy.revealing_terms(spark.createDataFrame([(t,) for t in texts], "text string"), near_words=1)
+    assert "nickname" in {term for row in found.collect() for term in row["terms"]}
+
+
 def test_numbers_short_names_and_distant_neighbours_are_judged(spark):
     # names, numbers and addresses made up for the test
     plain = [f"plain text {i} of many words" for i in range(400)]
