@@ -85,6 +85,8 @@ class HrTables:
     department_manager: DataFrame
     # The raw tables these were repaired from, if any; cheap to scan for statistics.
     source: "HrTables | None" = field(default=None, compare=False)
+    # By how many years the repair moved the dates of ``source``.
+    source_years: int = field(default=REPAIR_YEARS, compare=False)
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}

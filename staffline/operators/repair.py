@@ -53,6 +53,7 @@ def repair_tables(raw: HrTables, years: int = REPAIR_YEARS) -> HrTables:
         department_employee=repair_period_dates(raw.department_employee, years),
         department_manager=repair_period_dates(raw.department_manager, years),
         source=raw,
+        source_years=years,
     )
 
 

@@ -65,7 +65,7 @@ def ordered_neighbors(
     if found.table is None:
         return in_one_window(df)
     busy = F.coalesce(found.holds(name), F.lit(False))
-    rest, rows = in_one_window(df.where(~busy)), df.where(busy)
+    rows = df if found.alone else df.where(busy)
 
     group = Window.partitionBy(name, split)
     latest_first = group.orderBy(*backwards)
@@ -97,4 +97,5 @@ def ordered_neighbors(
         added[position] = (F.col("_before") + F.col("_from_start")).cast("bigint")
     if position_from_end:
         added[position_from_end] = (F.col("_after") + F.col("_from_end")).cast("bigint")
-    return rest.unionByName(joined.withColumns(added).select(*rest.columns))
+    split_up = joined.withColumns(added).select(*df.columns, *added)
+    return split_up if found.alone else in_one_window(df.where(~busy)).unionByName(split_up)

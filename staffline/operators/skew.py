@@ -27,6 +27,8 @@ class HotKeys:
     table: DataFrame | None
     threshold: int
     values: tuple = ()
+    #: Whether the rows at hand belong to hot keys only.
+    alone: bool = False
 
     def holds(self, key: str) -> Column:
         """Whether a row's key is hot.  As a list of values, a filter on it reaches the scan."""

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.functions.text import full_name
 from staffline.model import OPEN, HrTables
 from staffline.operators.joins import join_small
-from staffline.operators.repair import repair_tables
+from staffline.operators.repair import repair_period_dates, repair_tables
 from staffline.operators.skew import MIN_HOT_ROWS, HotKeys, hot_keys
 from staffline.sources.raw import read_raw_tables
 
@@ -89,3 +90,39 @@ def busy_people(hr: HrTables, min_rows: int = MIN_HOT_ROWS) -> HotKeys:
     column, no de-duplication).
     """
     return _hot_people(hr.statistics_source().salary, min_rows)
+
+
+# So many salary rows of a task fit in memory with their timeline columns while they are sorted.
+TASK_ROWS = 500_000
+
+
+def salary_parts(hr: HrTables, min_rows: int = MIN_HOT_ROWS) -> list[tuple[DataFrame, HotKeys]]:
+    """The salary history in one or two parts, each with the hot people in it.
+
+    Nearly everybody's rows are dealt out by person before repeated ones are dropped, so that
+    joins and windows per person find them in place and the table is shuffled once.  Busy people
+    are the second part, which such steps split further.
+    """
+    hot = busy_people(hr, min_rows)
+    if hot.table is None:
+        return [(_by_person(hr, None, hot, min_rows), hot)]
+    busy = F.coalesce(hot.holds("employee_id"), F.lit(False))
+    return [
+        (_by_person(hr, ~busy, hot, min_rows), HotKeys(None, hot.threshold)),
+        (hr.salary.where(busy), replace(hot, alone=True)),
+    ]
+
+
+def _by_person(hr: HrTables, chosen: Column | None, hot: HotKeys, min_rows: int) -> DataFrame:
+    """Salary rows dealt out by person.
+
+    Steps per person make them several times wider without a further shuffle, so a large table gets
+    a fixed number of partitions: Spark would merge them by the size of the narrow rows.
+    """
+    rows = hr.statistics_source().salary
+    rows = rows if chosen is None else rows.where(chosen)
+    if hr.source is None:
+        return rows
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fixed = [partitions * -(-hot.threshold // TASK_ROWS)] if hot.threshold > min_rows else []
+    return repair_period_dates(rows.repartition(*fixed, "employee_id"), hr.source_years)

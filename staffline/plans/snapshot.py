@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from staffline.operators.joins import join_small
 from staffline.operators.repair import open_rows
 from staffline.operators.sequence import ordered_neighbors
 from staffline.operators.skew import MIN_HOT_ROWS
-from staffline.plans.base import busy_people, departments, manager_terms, people
+from staffline.plans.base import departments, manager_terms, people, salary_parts
 
 SALARY_ORDER = ("from_date", "to_date", "amount")
 
@@ -24,8 +25,11 @@ def salary_with_previous(hr: HrTables, min_hot_rows: int = MIN_HOT_ROWS) -> Data
 
     A person's rows are ordered by from_date, to_date and amount.
     """
-    hot = busy_people(hr, min_hot_rows)
-    return ordered_neighbors(hr.salary, ["employee_id"], SALARY_ORDER, ["amount"], previous_prefix="previous_", hot=hot)
+    parts = [
+        ordered_neighbors(salary, ["employee_id"], SALARY_ORDER, ["amount"], previous_prefix="previous_", hot=hot)
+        for salary, hot in salary_parts(hr, min_hot_rows)
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def previous_salary_current(hr: HrTables, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:

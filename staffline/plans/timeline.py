@@ -11,7 +11,9 @@ Plan shape:
   person), then the manager terms and department names are broadcast into them
   after a size check.  The result, a person's *career frames*, also carries the
   person's attributes, so later steps need no join on the hot person key.
-* Frames are joined with the salary history, the largest table, by
+* The salary history, the largest table, is dealt out by person once; the join and
+  the window below find it in place.  Only busy people's rows are dealt out again.
+* Frames are joined with it by
   :func:`~staffline.operators.joins.join_splitting_hot_keys`, which spreads a
   person with a huge number of salary rows over several tasks.
 * Previous values and the reverse position come from
@@ -21,16 +23,18 @@ Plan shape:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.numbers import change_ratio
 from staffline.model import HrTables
 from staffline.operators.joins import join_small, join_splitting_hot_keys
-from staffline.operators.skew import MIN_HOT_ROWS
+from staffline.operators.skew import MIN_HOT_ROWS, HotKeys
 from staffline.operators.sequence import ordered_neighbors
 from staffline.operators.temporal import overlap
-from staffline.plans.base import busy_people, departments, manager_terms, people
+from staffline.plans.base import departments, manager_terms, people, salary_parts
 
 # Slice order within a person; it is total because each source row is
 # identified by the columns listed.
@@ -89,11 +93,17 @@ def timeline_slices(
     ``frames`` may carry extra per-person columns (they ride along).
     """
     frames = career_frames(hr, keep_empty) if frames is None else frames
-    salary = hr.salary.select(
+    parts = [_slices(salary, frames, keep_empty, hot) for salary, hot in salary_parts(hr, min_hot_rows)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _slices(salary: DataFrame, frames: DataFrame, keep_empty: bool, hot: HotKeys) -> DataFrame:
+    salary = salary.select(
         "employee_id", "amount", F.col("from_date").alias("sal_from"), F.col("to_date").alias("sal_to")
     )
+    if hot.alone:
+        frames = frames.where(hot.holds("employee_id"))
     condition = overlap(F.col("sal_from"), F.col("sal_to"), F.col("frame_from"), F.col("frame_to"), keep_empty)
-    hot = busy_people(hr, min_hot_rows)
     slices = join_splitting_hot_keys(salary, frames, "employee_id", condition, hot=hot)
     slices = slices.withColumns(
         {

@@ -6,15 +6,19 @@ so the salted interval join and the date-split windows run.
 """
 
 import os
+from datetime import date
 
 import pytest
 
+from staffline.model import OPEN
+from staffline.operators.repair import repair_tables
 from staffline.oracle import oracle_queries
 from staffline.plans import records, snapshot, timeline
 from staffline.plans.base import busy_people, load_repaired
 from staffline.plans.snapshot_sql import PREVIOUS_SALARY_CURRENT_SQL
 from staffline.plans.timeline_sql import CHANGE_EVENTS_SQL
 from tests.compare import diff, duckdb_rows, normalize
+from tests.hrdata import raw_tables
 
 HEAVY = 5000010500
 
@@ -59,3 +63,11 @@ def test_whole_event_history_with_hot_paths(many_partitions, data_root):
     _, expected = duckdb_rows(source, oracle_queries()["historic_employee_records"])
     actual = df.collect()
     assert normalize(actual) == normalize(expected), diff(expected, actual)
+
+
+def test_salary_history_is_shuffled_once(spark):
+    people = [(i, date(1970, 1, 1), "A", "B", "F", date(1990, 1, 1)) for i in (1, 2)]
+    salary = [(1, 100, date(1990, 1, 1), date(1991, 1, 1)), (1, 120, date(1991, 1, 1), OPEN), (2, 90, date(1990, 1, 1), OPEN)]
+    rows = snapshot.salary_with_previous(repair_tables(raw_tables(spark, people, salary=salary + salary[:1])))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r["employee_id"], r["amount"], r["previous_amount"]) for r in rows.collect()) == [(1, 100, None), (1, 120, 100), (2, 90, None)]
