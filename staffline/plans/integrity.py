@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staffline.model import HISTORY_NAMES, OPEN, HrTables
 from staffline.operators.joins import join_small
 from staffline.operators.skew import MIN_HOT_ROWS, HotKeys, hot_keys
-from staffline.plans.base import busy_people
+from staffline.plans.base import salary_parts
 
 RULES = ("empty", "orphan", "before_hire", "overlap", "gap")
 
@@ -42,12 +42,17 @@ def offending_rows(hr: HrTables, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
 
 
 def _offending(hr: HrTables, name: str, min_hot_rows: int) -> DataFrame:
-    history = getattr(hr, name)
+    if name == "salary":
+        return reduce(DataFrame.unionByName, [_broken(hr, name, part, hot, hot) for part, hot in salary_parts(hr, min_hot_rows)])
     counted = getattr(hr.statistics_source(), name)
     owner = OWNERS.get(name, "employee_id")
-    hot_people = busy_people(hr, min_hot_rows) if name == "salary" else hot_keys(counted, ["employee_id"], min_hot_rows)
+    hot_people = hot_keys(counted, ["employee_id"], min_hot_rows)
     hot_owners = hot_people if owner == "employee_id" else hot_keys(counted, [owner], min_hot_rows)
+    return _broken(hr, name, getattr(hr, name), hot_people, hot_owners)
 
+
+def _broken(hr: HrTables, name: str, history: DataFrame, hot_people: HotKeys, hot_owners: HotKeys) -> DataFrame:
+    owner = OWNERS.get(name, "employee_id")
     rows = _with_hire_date(history, hr, hot_people)
     lost = F.col("_known").isNull()
     if "department_id" in history.columns:
@@ -105,8 +110,8 @@ def _with_hire_date(history: DataFrame, hr: HrTables, hot: HotKeys) -> DataFrame
     if hot.table is None:
         return history.join(people, "employee_id", "left")
     busy = F.coalesce(hot.holds("employee_id"), F.lit(False))
-    rest = history.where(~busy).join(people, "employee_id", "left")
-    return rest.unionByName(history.where(busy).join(F.broadcast(people.where(busy)), "employee_id", "left"))
+    split_up = history.where(busy).join(F.broadcast(people.where(busy)), "employee_id", "left")
+    return split_up if hot.alone else history.where(~busy).join(people, "employee_id", "left").unionByName(split_up)
 
 
 def _swept(points: DataFrame, owner: str, hot: HotKeys) -> DataFrame:
@@ -123,7 +128,8 @@ def _swept(points: DataFrame, owner: str, hot: HotKeys) -> DataFrame:
         F.max("reach").alias("reach"), F.sum("starts").alias("starts"),
     )
     around = _sweep(days, owner).drop("any_start", "start", "reach", "starts")
-    return _sweep(points.where(~busy), owner).unionByName(points.where(busy).join(around, [owner, "day"]))
+    split_up = points.where(busy).join(around, [owner, "day"])
+    return split_up if hot.alone else _sweep(points.where(~busy), owner).unionByName(split_up)
 
 
 def _sweep(points: DataFrame, owner: str) -> DataFrame:

@@ -105,3 +105,13 @@ def test_lookup_reads_only_the_wanted_people(spark, data_root, monkeypatch):
     monkeypatch.setattr(lookup, "MOST_LISTED", 0)
     assert sorted(map(str, jobs.employee_lookup_report(spark, source).collect())) == listed
     assert jobs.employee_lookup_report(spark, source, employee_name="nobody").count() == 0
+
+
+def test_the_salary_audit_shuffles_the_history_once(spark):
+    salary = [(1, 100, D(2010, 1, 1), D(2012, 1, 1)), (1, 120, D(2011, 1, 1), OPEN)]
+    hr = repair_tables(raw_tables(spark, [person(1)], salary=salary + salary[:1]))
+    rows = integrity.offending_rows(hr).where("table_name = 'salary'")
+    # the plan still holds the other two histories of a person, with one shuffle each
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(employee_id") == 3
+    assert sorted((r.rule, r.value) for r in rows.collect()) == [("overlap", "100"), ("overlap", "120")]
