@@ -194,6 +194,17 @@ def test_every_word_counts_towards_how_rare_a_value_is(spark):
     assert "nickname" in {term for row in found.collect() for term in row["terms"]}
 
 
+def test_ruling_out_common_words_early_changes_no_result(spark, monkeypatch):
+    # names and addresses made up for the test
+    texts = [f"plain text {i} of many words" for i in range(400)]
+    texts += [f"a{i} regards Kowalczyk ann@b.com of many words" for i in range(4)] + ["text regards Nowak eve@b.com plain"]
+    found = []
+    for one_in in (1, 1 << 62):
+        monkeypatch.setattr(privacy, "DRAWN", one_in)
+        found.append(revealed(spark, texts))
+    assert found[0] == found[1] and "kowalczyk" in found[0]
+
+
 def test_numbers_short_names_and_distant_neighbours_are_judged(spark):
     # names, numbers and addresses made up for the test
     plain = [f"plain text {i} of many words" for i in range(400)]
