@@ -114,15 +114,25 @@ def salary_parts(hr: HrTables, min_rows: int = MIN_HOT_ROWS) -> list[tuple[DataF
 
 
 def _by_person(hr: HrTables, chosen: Column | None, hot: HotKeys, min_rows: int) -> DataFrame:
-    """Salary rows dealt out by person.
-
-    Steps per person make them several times wider without a further shuffle, so a large table gets
-    a fixed number of partitions: Spark would merge them by the size of the narrow rows.
-    """
+    """Salary rows dealt out by person."""
     rows = hr.statistics_source().salary
     rows = rows if chosen is None else rows.where(chosen)
     if hr.source is None:
         return rows
+    return repair_period_dates(_deal(rows, hot, min_rows), hr.source_years)
+
+
+def dealt_by_person(hr: HrTables, rows: DataFrame, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """``rows`` dealt out as the salary history is, so that steps per person find both in one place."""
+    return _deal(rows, busy_people(hr, min_rows), min_rows)
+
+
+def _deal(rows: DataFrame, hot: HotKeys, min_rows: int) -> DataFrame:
+    """Rows dealt out by ``employee_id``.
+
+    Steps per person make salary rows several times wider without a further shuffle, so a large history
+    gets a fixed number of partitions: Spark would merge them by the size of the narrow rows.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fixed = [partitions * -(-hot.threshold // TASK_ROWS)] if hot.threshold > min_rows else []
-    return repair_period_dates(rows.repartition(*fixed, "employee_id"), hr.source_years)
+    return rows.repartition(*fixed, "employee_id")

@@ -34,7 +34,7 @@ from staffline.operators.joins import join_small, join_splitting_hot_keys
 from staffline.operators.skew import MIN_HOT_ROWS, HotKeys
 from staffline.operators.sequence import ordered_neighbors
 from staffline.operators.temporal import overlap
-from staffline.plans.base import departments, manager_terms, people, salary_parts
+from staffline.plans.base import dealt_by_person, departments, manager_terms, people, salary_parts
 
 # Slice order within a person; it is total because each source row is
 # identified by the columns listed.
@@ -50,12 +50,13 @@ HISTORIC_JOIN_COLUMNS = (
 )
 
 
-def career_frames(hr: HrTables, keep_empty: bool = True) -> DataFrame:
+def career_frames(hr: HrTables, keep_empty: bool = True, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Per person: every overlapping (title, department row, manager term), with person attributes.
 
     Columns: person attributes, ``title, title_from, title_to, department_id,
     dept_from, dept_to, department, manager_id, manager, mgr_from, mgr_to,
-    frame_from, frame_to``.
+    frame_from, frame_to``.  The histories are dealt out as the salary history is
+    while they are narrow, so the frames need no shuffle of their own.
     """
     title = hr.title.select(
         "employee_id", "title", F.col("from_date").alias("title_from"), F.col("to_date").alias("title_to")
@@ -63,6 +64,7 @@ def career_frames(hr: HrTables, keep_empty: bool = True) -> DataFrame:
     dept = hr.department_employee.select(
         "employee_id", "department_id", F.col("from_date").alias("dept_from"), F.col("to_date").alias("dept_to")
     )
+    title, dept = (dealt_by_person(hr, history, min_hot_rows) for history in (title, dept))
     td = title.join(dept, "employee_id").where(
         overlap(F.col("title_from"), F.col("title_to"), F.col("dept_from"), F.col("dept_to"), keep_empty)
     )
@@ -92,7 +94,7 @@ def timeline_slices(
 
     ``frames`` may carry extra per-person columns (they ride along).
     """
-    frames = career_frames(hr, keep_empty) if frames is None else frames
+    frames = career_frames(hr, keep_empty, min_hot_rows) if frames is None else frames
     parts = [_slices(salary, frames, keep_empty, hot) for salary, hot in salary_parts(hr, min_hot_rows)]
     return reduce(DataFrame.unionByName, parts)
 

@@ -6,6 +6,7 @@ so the salted interval join and the date-split windows run.
 """
 
 import os
+import re
 from datetime import date
 
 import pytest
@@ -13,7 +14,7 @@ import pytest
 from staffline.model import OPEN
 from staffline.operators.repair import repair_tables
 from staffline.oracle import oracle_queries
-from staffline.plans import records, snapshot, timeline
+from staffline.plans import base, records, snapshot, timeline
 from staffline.plans.base import busy_people, load_repaired
 from staffline.plans.snapshot_sql import PREVIOUS_SALARY_CURRENT_SQL
 from staffline.plans.timeline_sql import CHANGE_EVENTS_SQL
@@ -71,3 +72,16 @@ def test_salary_history_is_shuffled_once(spark):
     rows = snapshot.salary_with_previous(repair_tables(raw_tables(spark, people, salary=salary + salary[:1])))
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted((r["employee_id"], r["amount"], r["previous_amount"]) for r in rows.collect()) == [(1, 100, None), (1, 120, 100), (2, 90, None)]
+
+
+def test_careers_are_shuffled_before_names_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(base, "TASK_ROWS", 1)  # every history is large
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    start = date(1990, 1, 1)
+    people = [(i, date(1970, 1, 1), "A", "B", "F", start) for i in range(40)]
+    rows = lambda value: [(i, value, start, OPEN) for i in range(40)]
+    hr = repair_tables(raw_tables(spark, people, salary=rows(100), title=rows("Staff"), department_employee=rows("d001")))
+    plan = timeline.change_events(hr, min_hot_rows=1)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # one each for salaries, titles, departments and people
+    assert len(re.findall(r"Exchange hashpartitioning\(employee_id#\d+L, \d+\)", plan)) == 4
