@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,12 +72,14 @@ def attach_benchmarks(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     staff; a slice with no peers in any of the four groups is dropped.  The
     peer table has one row per group value; it is size-checked once and
     broadcast.  ``X_comparison`` uses the exact, unrounded mean
-    ``sum / count``: ``100 * (salary * count - sum) / sum``.
+    ``sum / count``: ``100 * (salary * count - sum) / sum``.  All peers are
+    joined before anything is compared, so that the wide rows are copied once.
     """
     sums = peer_sums(snapshot)
     checked = checked_small(sums)
     peers = checked if checked is not None else sums
     out = events
+    comparisons = {}
     for kind in BENCHMARK_ORDER:
         key = BENCHMARK_KEYS[kind]
         key_type = dict(events.dtypes)[key]
@@ -96,14 +97,13 @@ def attach_benchmarks(events: DataFrame, snapshot: DataFrame) -> DataFrame:
         salary = F.col("salary")
         fast = F.try_multiply(F.try_subtract(F.try_multiply(salary, n), total_long), F.lit(100).cast("bigint"))
         exact = (salary.cast("decimal(38,0)") * n - total) * 100
-        out = out.withColumn(
-            f"{kind}_comparison", round_ratio(exact, total, fast=(fast, total_long))
-        ).drop(f"_{kind}_sum", f"_{kind}_sum_long", f"_{kind}_n")
-    return out
+        comparisons[f"{kind}_comparison"] = round_ratio(exact, total, fast=(fast, total_long))
+    helpers = [f"_{kind}_{part}" for kind in BENCHMARK_ORDER for part in ("sum", "sum_long", "n")]
+    return out.withColumns(comparisons).drop(*helpers)
 
 
 def _events_with_tenure(hr: HrTables, frames: DataFrame, as_of: datetime.date, min_hot_rows: int) -> DataFrame:
-    slices = label_events(timeline_slices(hr, frames=frames, min_hot_rows=min_hot_rows))
+    slices = timeline_slices(hr, frames=frames, min_hot_rows=min_hot_rows)
     return slices.withColumns(
         {
             "employee_age": calendar_year_diff(as_of, F.col("birth_date")),
@@ -115,25 +115,12 @@ def _events_with_tenure(hr: HrTables, frames: DataFrame, as_of: datetime.date, m
     )
 
 
-def shared_snapshot(hr: HrTables, as_of: datetime.date) -> DataFrame:
-    """Current staff (no raise needed), persisted because the peer table and its check read it."""
-    return snapshot_detail(hr, as_of, with_raise=False).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _with_peers(events: DataFrame, hr: HrTables, as_of: datetime.date) -> DataFrame:
-    """Attach the benchmarks; the current-staff table is released once the peer table is built."""
-    staff = shared_snapshot(hr, as_of)
-    out = attach_benchmarks(events, staff)
-    staff.unpersist()
-    return out
-
-
 def benchmark_comparison(
     hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF, min_hot_rows: int = MIN_HOT_ROWS
 ) -> DataFrame:
     """Each slice's salary against the current mean salary of its tenure, title, department and gender peers."""
-    events = _events_with_tenure(hr, career_frames(hr), as_of, min_hot_rows)
-    return _with_peers(events, hr, as_of).select(*COMPARISON_COLUMNS)
+    events = _events_with_tenure(hr, career_frames(hr, min_hot_rows=min_hot_rows), as_of, min_hot_rows)
+    return attach_benchmarks(events, snapshot_detail(hr, as_of, with_raise=False)).select(*COMPARISON_COLUMNS)
 
 
 def historic_employee_records(
@@ -153,7 +140,9 @@ def historic_employee_records(
     salary row and is only filled on event 1.
     """
     base_salary = previous_salary_latest(hr, min_hot_rows).withColumnRenamed("amount", "previous_latest_salary")
-    events = _events_with_tenure(hr, career_frames(hr).join(base_salary, "employee_id", "left"), as_of, min_hot_rows)
+    frames = career_frames(hr, min_hot_rows=min_hot_rows).join(base_salary, "employee_id", "left")
+    events = _events_with_tenure(hr, frames, as_of, min_hot_rows)
+    events = label_events(attach_benchmarks(events, snapshot_detail(staff or hr, as_of, with_raise=False)))
     latest = F.col("event_order") == 1
     base = F.col("previous_latest_salary")
     events = events.withColumns(
@@ -162,7 +151,7 @@ def historic_employee_records(
             "latest_salary_percentage_change": F.when(latest, percent_change(F.col("salary"), base)),
         }
     )
-    return _with_peers(events, staff or hr, as_of).select(*RECORD_COLUMNS)
+    return events.select(*RECORD_COLUMNS)
 
 
 def employee_deep_dive(records: DataFrame, depth: int = 5) -> DataFrame:

@@ -25,11 +25,14 @@ def salary_with_previous(hr: HrTables, min_hot_rows: int = MIN_HOT_ROWS) -> Data
 
     A person's rows are ordered by from_date, to_date and amount.
     """
-    parts = [
+    return reduce(DataFrame.unionByName, _parts_with_previous(hr, min_hot_rows))
+
+
+def _parts_with_previous(hr: HrTables, min_hot_rows: int) -> list[DataFrame]:
+    return [
         ordered_neighbors(salary, ["employee_id"], SALARY_ORDER, ["amount"], previous_prefix="previous_", hot=hot)
         for salary, hot in salary_parts(hr, min_hot_rows)
     ]
-    return reduce(DataFrame.unionByName, parts)
 
 
 def previous_salary_current(hr: HrTables, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
@@ -49,15 +52,12 @@ def previous_salary_latest(hr: HrTables, min_hot_rows: int = MIN_HOT_ROWS) -> Da
     """For every person, the amount before their latest salary row.
 
     The latest row has the largest to_date, then from_date, then amount; a
-    per-person ``max`` over a struct picks it, which combines map-side.
+    per-person ``max`` over a struct picks it, which combines map-side.  Nobody is in
+    two parts of the history, so most people's rows are combined where they are.
     """
     latest = F.max(F.struct("to_date", "from_date", "amount", "previous_amount"))
-    return (
-        salary_with_previous(hr, min_hot_rows)
-        .groupBy("employee_id")
-        .agg(latest.alias("_latest"))
-        .select("employee_id", F.col("_latest.previous_amount").alias("amount"))
-    )
+    parts = [part.groupBy("employee_id").agg(latest.alias("_latest")) for part in _parts_with_previous(hr, min_hot_rows)]
+    return reduce(DataFrame.unionByName, parts).select("employee_id", F.col("_latest.previous_amount").alias("amount"))
 
 
 def _open_title(hr: HrTables) -> DataFrame:

@@ -85,3 +85,10 @@ def test_careers_are_shuffled_before_names_are_joined(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # one each for salaries, titles, departments and people
     assert len(re.findall(r"Exchange hashpartitioning\(employee_id#\d+L, \d+\)", plan)) == 4
+
+
+def test_peers_are_compared_in_one_step(spark, data_root):
+    hr = load_repaired(spark, os.path.join(data_root, "sf0.001"))
+    plan = records.benchmark_comparison(hr)._jdf.queryExecution().optimizedPlan().toString()
+    (step,) = [line for line in plan.splitlines() if "AS tenure_comparison" in line]
+    assert all(f"AS {kind}_comparison" in step for kind in records.BENCHMARK_ORDER)
