@@ -92,8 +92,8 @@ def busy_people(hr: HrTables, min_rows: int = MIN_HOT_ROWS) -> HotKeys:
     return _hot_people(hr.statistics_source().salary, min_rows)
 
 
-# So many salary rows of a task fit in memory with their timeline columns while they are sorted.
-TASK_ROWS = 500_000
+# So many rows of a history fit in one task's memory with their timeline columns while they are sorted.
+TASK_ROWS = 250_000
 
 
 def salary_parts(hr: HrTables, min_rows: int = MIN_HOT_ROWS) -> list[tuple[DataFrame, HotKeys]]:
@@ -119,18 +119,18 @@ def _by_person(hr: HrTables, chosen: Column | None, hot: HotKeys, min_rows: int)
     rows = rows if chosen is None else rows.where(chosen)
     if hr.source is None:
         return rows
-    return repair_period_dates(_deal(rows, hot, min_rows), hr.source_years)
+    return repair_period_dates(deal_by_person(rows, hot, min_rows), hr.source_years)
 
 
 def dealt_by_person(hr: HrTables, rows: DataFrame, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """``rows`` dealt out as the salary history is, so that steps per person find both in one place."""
-    return _deal(rows, busy_people(hr, min_rows), min_rows)
+    return deal_by_person(rows, busy_people(hr, min_rows), min_rows)
 
 
-def _deal(rows: DataFrame, hot: HotKeys, min_rows: int) -> DataFrame:
+def deal_by_person(rows: DataFrame, hot: HotKeys, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Rows dealt out by ``employee_id``.
 
-    Steps per person make salary rows several times wider without a further shuffle, so a large history
+    Steps per person make the rows of a history several times wider without a further shuffle, so a large history
     gets a fixed number of partitions: Spark would merge them by the size of the narrow rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

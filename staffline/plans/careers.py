@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from staffline.functions.dates import whole_months
 from staffline.model import DEFAULT_AS_OF, HrTables
 from staffline.operators.joins import join_small
+from staffline.operators.skew import hot_keys
 from staffline.operators.temporal import latest_on_days, yearly_days
-from staffline.plans.base import departments
+from staffline.plans.base import deal_by_person, departments
 
 # The projection is worked out on one machine from one count for each pair of positions.
 MOST_MOVES = 1_000_000
@@ -58,7 +59,11 @@ def yearly_moves(hr: HrTables, as_of: datetime.date = DEFAULT_AS_OF, years: int
     year before, ``later`` for those who have none a year on.  Moves into the first year and out of the
     last are not known: the first has no arrivals, the last has ``year`` = ``as_of``'s and no ``later``.
     """
-    states = latest_on_days(yearly_days(as_of, as_of.year - years), title=hr.title, department_id=hr.department_employee)
+    source = hr.statistics_source()
+    hot = hot_keys(source.title.select("employee_id").union(source.department_employee.select("employee_id")), ["employee_id"])
+    deal = (lambda rows: deal_by_person(rows, hot)) if hot.table is None else None
+    days = yearly_days(as_of, as_of.year - years)
+    states = latest_on_days(days, deal, title=hr.title, department_id=hr.department_employee)
     held = join_small(states.where("title is not null"), departments(hr), "department_id").where("department is not null")
     person = Window.partitionBy("employee_id").orderBy("year")
     position, year = F.struct("department", "title"), F.col("year")

@@ -14,7 +14,7 @@ import pytest
 from staffline.model import OPEN
 from staffline.operators.repair import repair_tables
 from staffline.oracle import oracle_queries
-from staffline.plans import base, records, snapshot, timeline
+from staffline.plans import base, careers, records, snapshot, timeline
 from staffline.plans.base import busy_people, load_repaired
 from staffline.plans.snapshot_sql import PREVIOUS_SALARY_CURRENT_SQL
 from staffline.plans.timeline_sql import CHANGE_EVENTS_SQL
@@ -92,3 +92,11 @@ def test_peers_are_compared_in_one_step(spark, data_root):
     plan = records.benchmark_comparison(hr)._jdf.queryExecution().optimizedPlan().toString()
     (step,) = [line for line in plan.splitlines() if "AS tenure_comparison" in line]
     assert all(f"AS {kind}_comparison" in step for kind in records.BENCHMARK_ORDER)
+
+
+def test_periods_are_dealt_out_before_they_are_repeated_for_each_day(spark):
+    start = date(1990, 1, 1)
+    hr = repair_tables(raw_tables(spark, [], title=[(1, "Staff", start, OPEN)], department_employee=[(1, "d001", start, OPEN)]))
+    plan = careers.yearly_moves(hr)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(employee_id#\d+L, \d+\)", plan)
+    assert not re.search(r"Exchange hashpartitioning\(employee_id#\d+L, day#", plan)
