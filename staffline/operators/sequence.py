@@ -65,7 +65,7 @@ def ordered_neighbors(
     if found.table is None:
         return in_one_window(df)
     busy = F.coalesce(found.holds(name), F.lit(False))
-    rows = df if found.alone else df.where(busy)
+    rows = found.spread(df if found.alone else df.where(busy), name, split)
 
     group = Window.partitionBy(name, split)
     latest_first = group.orderBy(*backwards)

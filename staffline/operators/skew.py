@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # Keys with fewer rows than this are never split, whatever the table size.
 MIN_HOT_ROWS = 50_000
 
+# So many wide rows of hot keys fit in one task's memory while they are sorted.
+SPLIT_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -29,11 +32,21 @@ class HotKeys:
     values: tuple = ()
     #: Whether the rows at hand belong to hot keys only.
     alone: bool = False
+    #: How many rows all hot keys have.
+    rows: int = 0
 
     def holds(self, key: str) -> Column:
         """Whether a row's key is hot.  As a list of values, a filter on it reaches the scan."""
         return F.col(key).isin(*self.values)
 
+    def spread(self, df: DataFrame, *columns: str) -> DataFrame:
+        """Rows of hot keys dealt out by ``columns``, few enough for each task.
+
+        The number of partitions is fixed: rows of one key compress so well that Spark, which goes by
+        size, would merge millions of them into one task.
+        """
+        return df.repartition(-(-self.rows // SPLIT_ROWS), *columns)
+
 
 def hot_keys(df: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> HotKeys:
     """Hot values of the one column in ``key``, with their row counts, and the threshold used.
@@ -55,4 +68,4 @@ def hot_keys(df: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_ROWS) ->
     if not hot:
         return HotKeys(None, threshold)
     table = F.broadcast(spark.createDataFrame(hot, counts.schema))
-    return HotKeys(table, threshold, tuple(sorted(row[0] for row in hot)))
+    return HotKeys(table, threshold, tuple(sorted(row[0] for row in hot)), rows=sum(row["_rows"] for row in hot))

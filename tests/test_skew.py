@@ -10,9 +10,12 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from staffline.model import OPEN
+from staffline.operators import skew
 from staffline.operators.repair import repair_tables
+from staffline.operators.sequence import ordered_neighbors
 from staffline.oracle import oracle_queries
 from staffline.plans import base, careers, records, snapshot, timeline
 from staffline.plans.base import busy_people, load_repaired
@@ -94,6 +97,17 @@ def test_peers_are_compared_in_one_step(spark, data_root):
     assert all(f"AS {kind}_comparison" in step for kind in records.BENCHMARK_ORDER)
 
 
+def test_rows_of_one_busy_person_are_not_merged_into_one_task(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SPLIT_ROWS", 100)
+    rows = spark.range(1000).selectExpr("id DIV 1000 AS employee_id", "date_add(DATE '1990-01-01', int(id)) AS day", "id AS amount")
+    ordered = ordered_neighbors(rows, ["employee_id"], ["day"], ["amount"], position_from_end="place", min_hot_rows=1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = ordered.withColumn("task", F.spark_partition_id()).collect()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len({r.task for r in found}) > 5
+    assert all(r.previous_amount == (r.amount - 1 if r.amount else None) and r.place == 1000 - r.amount for r in found)
+
+
 def test_periods_are_dealt_out_before_they_are_repeated_for_each_day(spark):
     start = date(1990, 1, 1)
     hr = repair_tables(raw_tables(spark, [], title=[(1, "Staff", start, OPEN)], department_employee=[(1, "d001", start, OPEN)]))
